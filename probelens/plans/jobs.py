@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.functions import fingerprint_hash, fingerprint_key, parse_capture_time
-from probelens.operators import buckets, cleaning
+from probelens.operators import approx, buckets, cleaning, devices, distribution, quality
 from probelens.sources.tables import read_capture_files, read_excluded_macs, read_probe_frames
 
 
@@ -171,3 +171,94 @@ def daily_unique_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupancy_features_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return buckets.occupancy_features_by_sensor(_fingerprinted(spark, folder), read_capture_files(spark, folder))
+
+
+# Distributions.
+
+def rssi_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.rssi_histogram(_clean(spark, folder))
+
+
+def rssi_kde(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.rssi_kde(_clean(spark, folder))
+
+
+def approx_rssi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.approx_rssi_quantiles(_clean(spark, folder))
+
+
+# Devices.
+
+def fingerprints_per_mac(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.fingerprints_per_mac(_fingerprinted(spark, folder))
+
+
+def macs_per_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.macs_per_fingerprint(_fingerprinted(spark, folder))
+
+
+def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.device_sessions(_clean(spark, folder))
+
+
+def daily_dwell_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.daily_dwell_summary(devices.device_sessions(_clean(spark, folder)))
+
+
+def top_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.top_devices(_clean(spark, folder))
+
+
+def device_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return devices.device_identity_components(_fingerprinted(spark, folder))
+
+
+# Quality reports.
+
+def probe_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.probe_quality_profile(read_probe_frames(spark, folder))
+
+
+def capture_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    return quality.capture_file_summary(frames, read_capture_files(spark, folder), cleaning.clean_probes(frames, macs))
+
+
+def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys_report(cleaning.drop_null_timestamp(read_probe_frames(spark, folder)))
+
+
+def excluded_mac_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    return quality.excluded_mac_traffic(frames, macs)
+
+
+def validate_capture_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_capture_headers(read_capture_files(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(cleaning.drop_null_timestamp(read_probe_frames(spark, folder)))
+
+
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sensor_outages(_clean(spark, folder), read_capture_files(spark, folder))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    return quality.load_summary(frames, cleaning.clean_probes(frames, macs))
+
+
+# Approximate summaries.
+
+def approx_unique_devices_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_devices_by_bucket(_fingerprinted(spark, folder))
+
+
+def approx_daily_unique_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_unique_devices(_fingerprinted(spark, folder))
+
+
+def approx_top_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_devices(_clean(spark, folder))
