@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 
 from probelens.functions import fingerprint_hash, fingerprint_key, parse_capture_time
 from probelens.operators import approx, buckets, cleaning, devices, distribution, quality
+from probelens.models import features as feat
+from probelens.models import occupancy as occ
+from probelens.plans import etl, tables, training
+from probelens.sources import csv_export
+from probelens.schema import TRAINING_FEATURES, TRAINING_LABEL
+from probelens.session import work_path
 from probelens.sources.tables import read_capture_files, read_excluded_macs, read_probe_frames
 
 
+BUCKET_FEATURES = ["unique_devices", "total_requests", "avg_rssi", "std_rssi"]
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_probe_frames(spark, folder), read_excluded_macs(spark, folder)
 
@@ -262,3 +271,137 @@ def approx_daily_unique_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_devices(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_devices(_clean(spark, folder))
+
+
+# Model preparation and training.
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.select_features(read_probe_frames(spark, folder))
+
+
+def fill_missing_zero(spark: SparkSession, folder: str) -> DataFrame:
+    selected = feat.select_features(read_probe_frames(spark, folder))
+    return feat.fill_missing_zero(selected, [*TRAINING_FEATURES, TRAINING_LABEL])
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.standardize_features(fill_missing_zero(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    prepared = training.prepare_rows(read_probe_frames(spark, folder))
+    return feat.train_test_split(prepared).select("capture_file", "line_no", "split")
+
+
+def _whole_table_linear(spark: SparkSession, folder: str):
+    prepared = training.prepare_rows(read_probe_frames(spark, folder))
+    scaler = occ.fit_scaler(prepared, TRAINING_FEATURES)
+    scaled = scaler.transform(prepared).checkpoint()
+    return occ.fit_linear(scaled, TRAINING_LABEL), scaled
+
+
+def fit_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
+    model, _ = _whole_table_linear(spark, folder)
+    return occ.linear_coefficients(spark, model, TRAINING_FEATURES)
+
+
+def predict(spark: SparkSession, folder: str) -> DataFrame:
+    model, scaled = _whole_table_linear(spark, folder)
+    return model.transform(scaled).select("capture_file", "line_no", TRAINING_LABEL, "prediction")
+
+
+def _linear_metric(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return occ.metrics(predict(spark, folder), TRAINING_LABEL).select(name)
+
+
+def metric_mae(spark: SparkSession, folder: str) -> DataFrame:
+    return _linear_metric(spark, folder, "mae")
+
+
+def metric_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    return _linear_metric(spark, folder, "rmse")
+
+
+def metric_r2(spark: SparkSession, folder: str) -> DataFrame:
+    return _linear_metric(spark, folder, "r2")
+
+
+def train_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, evaluate and save the occupancy models; the saved pipeline goes to the model store."""
+    frames = read_probe_frames(spark, folder)
+    path = training.model_store_path(spark, frames, "occupancy")
+    run = training.train_occupancy(spark, frames, path)
+    return run.evaluation.select("model", "split", "mae", "rmse", "r2")
+
+
+def _stored_models(spark: SparkSession, folder: str) -> training.TrainedModels:
+    frames = read_probe_frames(spark, folder)
+    return training.models_for(spark, frames, training.model_store_path(spark, frames, "occupancy"))
+
+
+def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    models = _stored_models(spark, folder)
+    return models.forest.transform(models.scaled).select("capture_file", "line_no", "split", TRAINING_LABEL, "prediction")
+
+
+def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    return training.evaluate(_stored_models(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return occ.feature_importance(spark, _stored_models(spark, folder).forest, TRAINING_FEATURES)
+
+
+def sink_model(spark: SparkSession, folder: str) -> DataFrame:
+    models = _stored_models(spark, folder)
+    return training.save_and_reload(models, read_probe_frames(spark, folder), work_path(spark, "sink_model"))
+
+
+def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    frames = read_probe_frames(spark, folder)
+    path = training.model_store_path(spark, frames, "occupancy")
+    training.models_for(spark, frames, path)
+    return training.score(training.load_models(path), frames)
+
+
+def train_on_bucket_features(spark: SparkSession, folder: str) -> DataFrame:
+    table = occupancy_features(spark, folder)
+    prepared = training.prepare_rows(table, BUCKET_FEATURES, TRAINING_LABEL, key=["datetime"])
+    return training.evaluate(training.fit_models(prepared, BUCKET_FEATURES, TRAINING_LABEL))
+
+
+# Whole cleaning job, exports and maintained tables.
+
+def probe_etl(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    out = etl.probe_etl(spark, frames, macs, work_path(spark, "probe_etl"), input_path=folder)
+    return out.rows
+
+
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    rows = cleaning.add_fingerprint(cleaning.clean_probes(frames, macs))
+    path = work_path(spark, "sink_csv")
+    csv_export.write_probe_csv(rows, path)
+    return csv_export.read_probe_csv(spark, path, rows.schema)
+
+
+def quarantine_rejected_probes(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    path = work_path(spark, "quarantine")
+    cleaning.quarantine_rejected_probes(frames, macs).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.write_daily_partitions(_fingerprinted(spark, folder), work_path(spark, "daily_partitions"))
+
+
+def merge_cleaned_probes(spark: SparkSession, folder: str) -> DataFrame:
+    frames, macs = _inputs(spark, folder)
+    base = work_path(spark, "merge_cleaned_probes")
+    return tables.merge_cleaned_probes(spark, frames, macs, f"{base}/table", f"{base}/keys")
+
+
+def upsert_device_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.upsert_device_registry(spark, _clean(spark, folder), work_path(spark, "device_registry"))

@@ -48,3 +48,33 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     shuffle join (which adaptive execution may still turn into a broadcast at run time).
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store, ...)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def ship_python_code() -> None:
+    """Send this package's Python functions to the workers with the task, by value.
+
+    Python code that runs inside tasks (the header binding of the CSV reader, streaming
+    batch handlers) then works whether or not the package is installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["probelens"])
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (other paths are returned unchanged)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
