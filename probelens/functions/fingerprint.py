@@ -42,13 +42,21 @@ def render_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _stripped(c: Column, dtype: T.DataType) -> Column:
+    """The stripped text of a value; integers and booleans never carry white space."""
+    text = render_text(c, dtype)
+    if isinstance(dtype, (T.IntegralType, T.BooleanType)):
+        return text
+    return strip_whitespace(text)
+
+
 def fingerprint_key(df: DataFrame, fields: Sequence[str] = FINGERPRINT_FIELDS) -> Column:
     """The key of each row: stripped non-NULL ``fields`` joined with '_'.
 
     Fields absent from ``df`` are skipped, like NULL values; all-missing gives ''.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [strip_whitespace(render_text(F.col(n), types[n])) for n in fields if n in types]
+    parts = [_stripped(F.col(n), types[n]) for n in fields if n in types]
     if not parts:
         return F.lit("")
     return F.concat_ws("_", *parts)

@@ -24,25 +24,21 @@ def _col(c: str | Column) -> Column:
 def parse_capture_time(text: str | Column) -> Column:
     """Capture-time text to ``timestamp_ntz``; anything unreadable becomes NULL.
 
-    The text must match ``CAPTURE_TIME_PATTERN`` and name a real calendar time
-    (``2025-09-31`` or ``25:61`` give NULL). Fractions are kept to the microsecond.
+    The text must match ``CAPTURE_TIME_PATTERN`` (one regular-expression test); the
+    fields are then cut out by position and ``try_make_timestamp_ntz`` rejects times
+    that name no real calendar time (``2025-09-31``, ``25:61``). Fractions are kept to
+    the microsecond.
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CAPTURE_TIME_PATTERN, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
-    seconds = part(6).cast("decimal(8,6)")
+    fraction = F.coalesce(F.nullif(F.substring(t, 21, 6), F.lit("")), F.lit("0"))
+    seconds = F.concat(F.substring(t, 18, 2), F.lit("."), fraction).cast("decimal(8,6)")
     return F.when(
         t.rlike(CAPTURE_TIME_PATTERN) & (seconds < 60),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds,
-        ),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds),
     )
 
 

@@ -118,8 +118,14 @@ def add_fingerprint(df: DataFrame) -> DataFrame:
 
 
 def fingerprinted_clean_probes(frames: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Cleaned rows with their fingerprint, unordered: the input of the bucket tables."""
-    return add_fingerprint(clean_probes(frames, excluded))
+    """Cleaned rows with their fingerprint, unordered: the input of the bucket tables.
+
+    The fingerprint depends only on its own row, so it is computed before the dedup
+    shuffle; when a consumer needs only the fingerprint, the seven (possibly long) frame
+    fields are pruned before the exchange instead of being shuffled.
+    """
+    clean = clean_probes(add_fingerprint(frames), excluded)
+    return clean.select(*[c for c in clean.columns if c != "fingerprint"], "fingerprint")
 
 
 # Reasons a raw row is set aside, in the order of the cleaning steps.

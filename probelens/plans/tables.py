@@ -36,27 +36,27 @@ def merge_capture_day(
     """Insert-only merge of one capture day's rows on (src, datetime).
 
     Within the batch the first row of a key by capture_file, line_no decides it; a key
-    decided by an earlier day is ignored. Decided keys are remembered (also those whose
-    row is then rejected) in ``keys_path``, partitioned by merge day and key date, so the
+    decided by an earlier day is ignored. Deciding rows are remembered (also those that
+    are then rejected) in ``keys_path``, partitioned by merge day and key date, so the
     look-up reads only the key dates this batch touches. Accepted rows (rssi in range,
     sender not excluded) go to ``table_path``, partition ``merge_day=day``.
     """
     timed = cleaning.drop_null_timestamp(batch)
     first = cleaning.dedup_keep_first(timed).withColumn("key_date", F.to_date("datetime"))
     if path_exists(spark, keys_path):
-        dates = [r[0] for r in first.select("key_date").distinct().collect()]
+        dates = [r[0] for r in timed.select(F.to_date("datetime")).distinct().collect()]
         earlier = spark.read.parquet(keys_path).where(
             (F.col("merge_day") < day) & F.col("key_date").isin(dates)
-        )
+        ).select("src", "datetime")
         cond = first["src"].eqNullSafe(earlier["src"]) & (first["datetime"] == earlier["datetime"])
         new = first.join(earlier, cond, "left_anti")
     else:
         new = first
-    new = new.checkpoint()
-    new.select("src", "datetime", "key_date", F.lit(day).alias("merge_day")).write.mode("overwrite").options(
-        **DYNAMIC
-    ).partitionBy("merge_day", "key_date").parquet(keys_path)
-    accepted = cleaning.exclude_macs(cleaning.filter_rssi_range(new), excluded).drop("key_date")
+    new.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
+        "merge_day", "key_date"
+    ).parquet(keys_path)
+    decided = spark.read.parquet(keys_path).where(F.col("merge_day") == day).drop("merge_day", "key_date")
+    accepted = cleaning.exclude_macs(cleaning.filter_rssi_range(decided), excluded)
     accepted.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
         "merge_day"
     ).parquet(table_path)
