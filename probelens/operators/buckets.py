@@ -184,3 +184,16 @@ def daily_unique_devices(fingerprinted: DataFrame) -> DataFrame:
         F.count_distinct("fingerprint").alias("n_fingerprints"),
         F.count_distinct("src").alias("n_srcs"),
     )
+
+
+def hourly_occupancy_profile(features: DataFrame) -> DataFrame:
+    """The typical day: per hour of day, labelled buckets, mean distinct devices and mean
+    head count over the feature table, and devices per person where people were present."""
+    hour = F.hour("datetime").alias("hour_of_day")
+    return features.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("n_buckets"),
+        F.avg("unique_devices").alias("mean_unique_devices"),
+        F.avg("occupancy").alias("mean_occupancy"),
+        F.try_divide(F.sum(F.when(F.col("occupancy") > 0, F.col("unique_devices"))),
+                     F.sum(F.when(F.col("occupancy") > 0, F.col("occupancy")))).alias("devices_per_person"),
+    )

@@ -88,3 +88,9 @@ SELECT c.sensor, time_bucket(INTERVAL 10 MINUTE, f.datetime) AS datetime,
   avg(rssi) AS avg_rssi, stddev_samp(rssi) AS std_rssi, avg(occupancy) AS occupancy
 FROM fingerprinted f LEFT JOIN capture_files c USING (capture_file)
 GROUP BY 1, 2 HAVING avg(occupancy) IS NOT NULL"""
+
+HOURLY_OCCUPANCY_PROFILE_SQL = f"""WITH f AS ({OCCUPANCY_FEATURES_SQL})
+SELECT CAST(hour(datetime) AS INTEGER) AS hour_of_day, count(*) AS n_buckets, avg(unique_devices) AS mean_unique_devices,
+  avg(occupancy) AS mean_occupancy,
+  sum(unique_devices) FILTER (WHERE occupancy > 0) / sum(occupancy) FILTER (WHERE occupancy > 0) AS devices_per_person
+FROM f GROUP BY 1"""

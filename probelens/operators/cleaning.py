@@ -72,13 +72,12 @@ def filter_rssi_range(df: DataFrame, lo: float = RSSI_MIN, hi: float = RSSI_MAX)
 def rssi_zscore(df: DataFrame) -> DataFrame:
     """Add ``rssi_norm = (rssi - mean) / sample std`` over all rows of ``df``.
 
-    Mean and deviation are scalar subqueries, so Catalyst computes them once and drops
-    them when ``rssi_norm`` is not used; a zero or undefined deviation gives NULL.
+    Mean and deviation come from one scalar subquery, so Catalyst computes them once
+    and drops them when ``rssi_norm`` is not used; a zero or undefined deviation gives
+    NULL.
     """
-    stats = df.agg(F.avg("rssi").alias("m"), F.stddev_samp("rssi").alias("s"))
-    mean = stats.select("m").scalar()
-    std = stats.select("s").scalar()
-    return df.withColumn("rssi_norm", F.try_divide(F.col("rssi") - mean, std))
+    stats = df.agg(F.array(F.avg("rssi"), F.stddev_samp("rssi"))).scalar()
+    return df.withColumn("rssi_norm", F.try_divide(F.col("rssi") - stats[0], stats[1]))
 
 
 def exclude_macs(df: DataFrame, excluded: DataFrame, mac_column: str = "mac") -> DataFrame:
@@ -91,6 +90,24 @@ def exclude_macs(df: DataFrame, excluded: DataFrame, mac_column: str = "mac") ->
     return df.join(maybe_broadcast(macs), df["src"] == macs["_mac"], "left_anti")
 
 
+def exclusion_list(excluded: DataFrame, mac_column: str = "mac", max_rows: int = 100_000) -> list[str] | None:
+    """The exclusion list as Python strings when it has at most ``max_rows`` entries, else None.
+
+    Jobs that clean many small batches fetch the list once and filter each batch with an
+    in-set test instead of joining every batch with the table.
+    """
+    macs = excluded.select(mac_column).where(F.col(mac_column).isNotNull()).distinct()
+    rows = macs.limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else [r[0] for r in rows]
+
+
+def exclude_listed(df: DataFrame, excluded: DataFrame | list[str]) -> DataFrame:
+    """:func:`exclude_macs` for a list of addresses (or a table, which is joined)."""
+    if isinstance(excluded, DataFrame):
+        return exclude_macs(df, excluded)
+    return df.where(F.col("src").isNull() | ~F.col("src").isin(excluded)) if excluded else df
+
+
 def clean_probes(
     frames: DataFrame,
     excluded: DataFrame,

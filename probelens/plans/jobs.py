@@ -405,3 +405,7 @@ def merge_cleaned_probes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_device_registry(spark: SparkSession, folder: str) -> DataFrame:
     return tables.upsert_device_registry(spark, _clean(spark, folder), work_path(spark, "device_registry"))
+
+
+def hourly_occupancy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return buckets.hourly_occupancy_profile(occupancy_features(spark, folder))

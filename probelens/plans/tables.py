@@ -31,7 +31,12 @@ def capture_day(capture_file: str = "capture_file") -> F.Column:
 
 
 def merge_capture_day(
-    spark: SparkSession, batch: DataFrame, day: str, table_path: str, keys_path: str, excluded: DataFrame
+    spark: SparkSession,
+    batch: DataFrame,
+    day: str,
+    table_path: str,
+    keys_path: str,
+    excluded: DataFrame | list[str],
 ) -> None:
     """Insert-only merge of one capture day's rows on (src, datetime).
 
@@ -44,10 +49,13 @@ def merge_capture_day(
     timed = cleaning.drop_null_timestamp(batch)
     first = cleaning.dedup_keep_first(timed).withColumn("key_date", F.to_date("datetime"))
     if path_exists(spark, keys_path):
-        dates = [r[0] for r in timed.select(F.to_date("datetime")).distinct().collect()]
-        earlier = spark.read.parquet(keys_path).where(
-            (F.col("merge_day") < day) & F.col("key_date").isin(dates)
-        ).select("src", "datetime")
+        batch_dates = first.select("key_date").distinct()
+        earlier = (
+            spark.read.parquet(keys_path)
+            .where(F.col("merge_day") < F.lit(int(day)))
+            .join(batch_dates, "key_date", "left_semi")
+            .select("src", "datetime")
+        )
         cond = first["src"].eqNullSafe(earlier["src"]) & (first["datetime"] == earlier["datetime"])
         new = first.join(earlier, cond, "left_anti")
     else:
@@ -55,8 +63,8 @@ def merge_capture_day(
     new.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
         "merge_day", "key_date"
     ).parquet(keys_path)
-    decided = spark.read.parquet(keys_path).where(F.col("merge_day") == day).drop("merge_day", "key_date")
-    accepted = cleaning.exclude_macs(cleaning.filter_rssi_range(decided), excluded)
+    decided = spark.read.parquet(keys_path).where(F.col("merge_day") == F.lit(int(day))).drop("merge_day", "key_date")
+    accepted = cleaning.exclude_listed(cleaning.filter_rssi_range(decided), excluded)
     accepted.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
         "merge_day"
     ).parquet(table_path)
@@ -72,9 +80,11 @@ def merge_cleaned_probes(
     """Merge every capture day of ``frames`` in ascending day order; return the table."""
     dated = frames.withColumn("_day", capture_day())
     days = sorted(r[0] for r in dated.select("_day").distinct().collect())
+    listed = cleaning.exclusion_list(excluded)
+    macs = excluded if listed is None else listed
     for day in days:
         batch = dated.where(F.col("_day") == day).drop("_day")
-        merge_capture_day(spark, batch, day, table_path, keys_path, excluded)
+        merge_capture_day(spark, batch, day, table_path, keys_path, macs)
     return merged_table(spark, table_path)
 
 

@@ -40,6 +40,7 @@ CASES = {
     "occupancy_device_correlation": (jobs.occupancy_device_correlation, buckets_sql.OCCUPANCY_DEVICE_CORRELATION_SQL),
     "daily_unique_devices": (jobs.daily_unique_devices, buckets_sql.DAILY_UNIQUE_DEVICES_SQL),
     "occupancy_features_by_sensor": (jobs.occupancy_features_by_sensor, buckets_sql.OCCUPANCY_FEATURES_BY_SENSOR_SQL),
+    "hourly_occupancy_profile": (jobs.hourly_occupancy_profile, buckets_sql.HOURLY_OCCUPANCY_PROFILE_SQL),
     "rssi_histogram": (jobs.rssi_histogram, reports_sql.RSSI_HISTOGRAM_SQL),
     "rssi_kde": (jobs.rssi_kde, reports_sql.RSSI_KDE_SQL),
     "fingerprints_per_mac": (jobs.fingerprints_per_mac, reports_sql.FINGERPRINTS_PER_MAC_SQL),
