@@ -76,3 +76,14 @@ def test_export_round_trip(spark, scratch):
         ("f", 1, ' a"b;c ', "Émeraude\tRéseaux", 1.5, df.first().datetime),
         ("f", 2, None, None, None, df.first().datetime),
     ]
+
+
+def test_tables_from_an_empty_scan_are_empty(spark, scratch):
+    from probelens.operators import buckets
+
+    scan = read_capture_dir(spark, scratch)
+    excluded = spark.createDataFrame([], "mac string")
+    fp = cleaning.fingerprinted_clean_probes(scan, excluded)
+    assert fp.count() == 0
+    assert buckets.occupancy_features(fp).count() == 0
+    assert buckets.hourly_device_activity(fp).count() == 0
