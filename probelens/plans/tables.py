@@ -1,9 +1,10 @@
 """Incrementally maintained tables: daily partitions, the insert-only probe table and
 the sender registry.
 
-Each incremental step writes only its own partitions with dynamic partition overwrite,
-so a step that is rerun (after a failure, or as a replay) rewrites identical
-partitions and leaves the table unchanged.
+Each incremental step overwrites only its own partition folder (``merge_day=...``,
+``day=...``), so a step that is rerun (after a failure, or as a replay) rewrites an
+identical partition and leaves the table unchanged. The date-partitioned export uses
+dynamic partition overwrite, replacing only the dates present in a run.
 """
 
 from __future__ import annotations
@@ -60,14 +61,11 @@ def merge_capture_day(
         new = first.join(earlier, cond, "left_anti")
     else:
         new = first
-    new.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-        "merge_day", "key_date"
-    ).parquet(keys_path)
-    decided = spark.read.parquet(keys_path).where(F.col("merge_day") == F.lit(int(day))).drop("merge_day", "key_date")
+    day_keys = f"{keys_path}/merge_day={day}"
+    new.write.mode("overwrite").partitionBy("key_date").parquet(day_keys)
+    decided = spark.read.parquet(day_keys).drop("key_date")
     accepted = cleaning.exclude_listed(cleaning.filter_rssi_range(decided), excluded)
-    accepted.withColumn("merge_day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy(
-        "merge_day"
-    ).parquet(table_path)
+    accepted.write.mode("overwrite").parquet(f"{table_path}/merge_day={day}")
 
 
 def merged_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -97,9 +95,7 @@ def merge_registry_day(rows_of_day: DataFrame, day: str, daily_path: str) -> Non
         F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen"),
         F.count(F.lit(1)).alias("n_requests"),
     )
-    summary.withColumn("day", F.lit(day)).write.mode("overwrite").options(**DYNAMIC).partitionBy("day").parquet(
-        daily_path
-    )
+    summary.write.mode("overwrite").parquet(f"{daily_path}/day={day}")
 
 
 def device_registry(spark: SparkSession, daily_path: str) -> DataFrame:
