@@ -17,6 +17,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelens.operators.copies import key_text, with_copy_numbers
 from probelens.schema import TRAINING_FEATURES, TRAINING_LABEL
 
 SEED = 42
@@ -88,15 +89,14 @@ def standardize_features(df: DataFrame, features: Sequence[str] = TRAINING_FEATU
 
 
 def with_row_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``row_key``: the ``key`` columns as text plus a copy number for repeated keys.
+    """Add ``row_key``: the ``key`` columns as text plus a copy number for repeated rows.
 
-    Repeated rows (equal keys) are separate rows for the split; they are told apart by
-    a row number within the key, computed by a shuffle on the key (groups are tiny).
+    Repeated rows (equal in every column, as copies of a capture line are) are separate
+    rows for the split; they are told apart by a copy number. Copies are counted and
+    regenerated in spread-out chunks, so a large group of copies never lands in one task.
     """
-    w = Window.partitionBy(*key).orderBy(*key)
-    numbered = df.withColumn("_copy", F.row_number().over(w))
-    text = F.concat_ws(":", *[F.col(k).cast("string") for k in key], F.col("_copy").cast("string"))
-    return numbered.withColumn("row_key", text).drop("_copy")
+    numbered = with_copy_numbers(df, number_column="_copy")
+    return numbered.withColumn("row_key", key_text(key, "_copy")).drop("_copy")
 
 
 def split_hash(seed: int = SEED) -> Column:

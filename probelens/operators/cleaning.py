@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelens.functions import fingerprint_of, parse_capture_time
+from probelens.operators.copies import count_copies, number_copies
 from probelens.session import maybe_broadcast
 
 RSSI_MIN = -90.0
@@ -157,23 +158,31 @@ def label_rejections(
 ) -> DataFrame:
     """Every raw row plus ``reason``: the first cleaning step that drops it, NULL if kept.
 
-    Rows with unreadable times skip the dedup shuffle entirely (they are never keyed),
-    so a burst of broken clocks cannot pile up in one task.
+    The first line of every (src, time) key comes from a map-side-combined minimum and
+    is joined back, so no task has to hold all rows of a busy key; rows with unreadable
+    times are never keyed at all. Copies of a key's first line (a file loaded twice) are
+    counted: one copy goes on through the remaining steps, the others are duplicates.
     """
     parsed = frames.withColumn("_ts", parse_capture_time(F.col("datetime")))
+    columns = [*frames.columns, "_ts"]
     bad = parsed.where(F.col("_ts").isNull()).withColumn("reason", F.lit("bad_time"))
     timed = parsed.where(F.col("_ts").isNotNull())
-    w = Window.partitionBy("src", "_ts").orderBy(*INPUT_ORDER)
-    ranked = timed.withColumn("_rank", F.row_number().over(w))
+    first = timed.groupBy(F.col("src").alias("_fsrc"), F.col("_ts").alias("_fts")).agg(
+        F.min(F.struct("capture_file", "line_no")).alias("_first")
+    )
+    joined = timed.join(first, timed["src"].eqNullSafe(first["_fsrc"]) & (timed["_ts"] == first["_fts"]))
+    is_first = (F.col("capture_file") == F.col("_first.capture_file")) & (F.col("line_no") == F.col("_first.line_no"))
+    later = joined.where(~is_first).select(*columns).withColumn("reason", F.lit("duplicate"))
+    counted = count_copies(joined.where(is_first).select(*columns))
+    extra = number_copies(counted, first=2).drop("copy_no").withColumn("reason", F.lit("duplicate"))
+    kept = counted.drop("_copies")
     macs = excluded.select(F.col("mac").alias("_mac")).where(F.col("_mac").isNotNull()).distinct()
-    flagged = ranked.join(maybe_broadcast(macs), ranked["src"] == macs["_mac"], "left")
-    reason = (
-        F.when(F.col("_rank") > 1, F.lit("duplicate"))
-        .when(~rssi_in_range(rssi_min, rssi_max), F.lit("rssi_out_of_range"))
-        .when(F.col("_mac").isNotNull(), F.lit("excluded"))
+    flagged = kept.join(maybe_broadcast(macs), kept["src"] == macs["_mac"], "left")
+    reason = F.when(~rssi_in_range(rssi_min, rssi_max), F.lit("rssi_out_of_range")).when(
+        F.col("_mac").isNotNull(), F.lit("excluded")
     )
-    labelled = flagged.withColumn("reason", reason).drop("_rank", "_mac")
-    return labelled.unionByName(bad).drop("_ts")
+    checked = flagged.withColumn("reason", reason).drop("_mac")
+    return checked.unionByName(later).unionByName(extra).unionByName(bad).drop("_ts")
 
 
 def quarantine_rejected_probes(frames: DataFrame, excluded: DataFrame) -> DataFrame:
