@@ -3,27 +3,22 @@
 Sensor firmware versions write their columns in different orders, and one version has
 no ``seq_num``, so columns must be bound by each file's own header name, never by
 position. Spark's CSV reader binds every file to one header, so the files are read
-without headers as positional text columns, and a per-partition pass binds each
-file's rows by the header line it starts with.
-
-Files are read with ``multiLine`` (quoted fields may hold line breaks), which also
-keeps every file whole inside one task; that is what lets the binding pass see a
-file's header first and number its data lines 1, 2, ... in file order without any
-shuffle. Many files are packed into one task, so parallelism comes from the number of
-files.
+without headers as positional text columns and each row is bound by the header its
+file starts with, entirely in JVM expressions. Data lines are numbered 1, 2, ... in
+file order from each split's row count and first row id, so even a single huge file
+can be read by many tasks (with ``multi_line=False``) without losing its line order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelens.schema import CAPTURE_FIELDS, CSV_HEADER_NAMES, SCAN_SCHEMA
-from probelens.session import ship_python_code
+from probelens.session import maybe_broadcast
 
 # Field texts that read as missing values: the NA spellings pandas' CSV reader knows.
 NULL_TOKENS = [
@@ -36,11 +31,6 @@ MAX_COLUMNS = 64
 
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "encoding": "UTF-8"}
 
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField("capture_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(name, T.StringType()) for name, _ in CAPTURE_FIELDS]
-)
-
 
 def list_capture_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``*.csv`` files directly inside ``folder``, sorted by file name."""
@@ -54,40 +44,6 @@ def list_capture_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().toString() for s in found]
 
 
-def _bind_by_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bind positional columns to names by the header row each file starts with."""
-    names = [name for name, _ in CAPTURE_FIELDS]
-    seen: dict[str, tuple[dict[str, int], int]] = {}
-    for pdf in batches:
-        parts = []
-        positional = [c for c in pdf.columns if c != "_file"]
-        for file_name, rows in pdf.groupby("_file", sort=False):
-            if file_name not in seen:
-                header = rows[positional].iloc[0].tolist()
-                while header and header[-1] is None:
-                    header.pop()
-                positions = {}
-                for i, h in enumerate(header):
-                    if h is not None:
-                        positions.setdefault(CSV_HEADER_NAMES.get(h, h), i)
-                seen[file_name] = (positions, 0)
-                rows = rows.iloc[1:]
-            positions, done = seen[file_name]
-            out = pd.DataFrame(
-                {
-                    "capture_file": file_name,
-                    "line_no": range(done + 1, done + 1 + len(rows)),
-                }
-            )
-            for n in names:
-                i = positions.get(n)
-                out[n] = rows[f"_c{i}"].to_numpy() if i is not None else None
-            seen[file_name] = (positions, done + len(rows))
-            parts.append(out)
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
-
 def _typed(text: DataFrame) -> DataFrame:
     """Missing-value spellings to NULL, then the declared column types."""
     cols = []
@@ -105,20 +61,57 @@ def _typed(text: DataFrame) -> DataFrame:
     return text.select(*cols)
 
 
-def read_capture_csv(spark: SparkSession, paths: Sequence[str], max_columns: int = MAX_COLUMNS) -> DataFrame:
+def read_capture_csv(
+    spark: SparkSession, paths: Sequence[str], max_columns: int = MAX_COLUMNS, multi_line: bool = True
+) -> DataFrame:
     """Rows of the given capture files: capture_file, line_no and the capture columns.
 
     Columns are bound by each file's header; a column a file lacks is NULL, columns the
     table does not know are dropped. No files gives an empty table of the same schema.
+
+    The files are scanned as positional text columns. One small aggregate gives, per
+    file split, its row count, its first row id and its first row (for a file's first
+    split: the header); a running sum over each file's splits turns those into line
+    offsets. Rows are then joined with their split's offset and header and bound by
+    name in JVM expressions. ``multi_line=True`` reads quoted line breaks correctly but
+    keeps each file in one split; ``multi_line=False`` splits large files across tasks
+    and requires fields without line breaks.
     """
     if not paths:
         return spark.createDataFrame([], SCAN_SCHEMA)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = spark.read.options(**CSV_OPTIONS).schema(positional).csv(list(paths))
-    tagged = raw.select(F.col("_metadata.file_name").alias("_file"), *positional.fieldNames())
-    ship_python_code()
-    bound = tagged.mapInPandas(_bind_by_header, _TEXT_SCHEMA)
-    return _typed(bound)
+    positional = [f"_c{i}" for i in range(max_columns)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in positional])
+    options = {**CSV_OPTIONS, "multiLine": "true" if multi_line else "false"}
+    raw = spark.read.options(**options).schema(schema).csv(list(paths)).select(
+        F.col("_metadata.file_name").alias("capture_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        *positional,
+    )
+    splits = raw.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("_id").alias("_first_id"),
+        F.min_by(F.array(*positional), F.col("_id")).alias("_first_row"),
+    )
+    in_file = Window.partitionBy("_path").orderBy("_block")
+    splits = splits.withColumn(
+        "_offset", F.coalesce(F.sum("_rows").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_header", F.first("_first_row").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+    split_info = maybe_broadcast(splits.select("_path", "_block", "_offset", "_first_id", "_header"))
+    located = raw.join(split_info, ["_path", "_block"])
+    index = F.col("_offset") + F.col("_id") - F.col("_first_id")
+    lines = located.withColumn("line_no", index).where(F.col("line_no") > 0)
+    cells = F.array(*positional)
+    bound = []
+    for name, _ in CAPTURE_FIELDS:
+        spellings = [csv for csv, table in CSV_HEADER_NAMES.items() if table == name] + [name]
+        pos = F.lit(0)
+        for spelling in reversed(spellings):
+            found = F.array_position(F.col("_header"), F.lit(spelling))
+            pos = F.when(found > 0, found).otherwise(pos)
+        bound.append(F.when(pos > 0, F.try_element_at(cells, pos.cast("int"))).alias(name))
+    return _typed(lines.select("capture_file", "line_no", *bound))
 
 
 def read_capture_dir(spark: SparkSession, folder: str) -> DataFrame:

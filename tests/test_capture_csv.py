@@ -87,3 +87,18 @@ def test_tables_from_an_empty_scan_are_empty(spark, scratch):
     assert fp.count() == 0
     assert buckets.occupancy_features(fp).count() == 0
     assert buckets.hourly_device_activity(fp).count() == 0
+
+
+def test_large_file_split_across_tasks_keeps_line_order(spark, scratch):
+    # Made-up capture lines, enough to span many small file splits.
+    lines = "".join(f"{i};2025-09-01 10:00:{i % 60:02d};s{i}\n" for i in range(1, 3001))
+    _write(scratch, "big.csv", "idx;datetime;src\n" + lines)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_capture_csv(spark, list_capture_files(spark, scratch), multi_line=False)
+        rows = df.select("line_no", "idx", "src").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 3000
+    assert all(r.line_no == r.idx and r.src == f"s{r.idx}" for r in rows)
