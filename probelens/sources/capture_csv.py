@@ -29,6 +29,10 @@ NULL_TOKENS = [
 # Most columns a capture file may have.
 MAX_COLUMNS = 64
 
+# Most file splits whose offsets and headers (about 1 kB each) are broadcast; beyond
+# that the rows are joined with them by shuffle.
+SPLIT_BROADCAST_MAX_ROWS = 50_000
+
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "encoding": "UTF-8"}
 
 
@@ -98,7 +102,9 @@ def read_capture_csv(
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).withColumn("_header", F.first("_first_row").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    split_info = maybe_broadcast(splits.select("_path", "_block", "_offset", "_first_id", "_header"))
+    split_info = maybe_broadcast(
+        splits.select("_path", "_block", "_offset", "_first_id", "_header"), max_rows=SPLIT_BROADCAST_MAX_ROWS
+    )
     located = raw.join(split_info, ["_path", "_block"])
     index = F.col("_offset") + F.col("_id") - F.col("_first_id")
     lines = located.withColumn("line_no", index).where(F.col("line_no") > 0)
