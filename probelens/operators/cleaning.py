@@ -190,21 +190,33 @@ def quarantine_rejected_probes(frames: DataFrame, excluded: DataFrame) -> DataFr
     return label_rejections(frames, excluded).where(F.col("reason").isNotNull())
 
 
-def cleaning_funnel(frames: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Rows left after each cleaning step, from one pass over the labelled rows."""
-    counts = label_rejections(frames, excluded).groupBy().agg(
-        F.count(F.lit(1)).alias("raw"),
-        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],
-    )
-    left = F.col("raw")
-    stages = [("raw", left)]
-    for name, reason in zip(("valid_time", "deduplicated", "rssi_in_range", "not_excluded"), REJECT_REASONS):
-        left = left - F.col(reason)
-        stages.append((name, left))
+def cleaning_funnel(
+    frames: DataFrame, excluded: DataFrame, rssi_min: float = RSSI_MIN, rssi_max: float = RSSI_MAX
+) -> DataFrame:
+    """Rows left after each cleaning step.
+
+    Only counts are needed, so each (src, time) key is reduced to its first row's
+    signal strength and sender by a map-side-combined minimum; rows themselves are
+    never ranked or joined.
+    """
+    ts = parse_capture_time(F.col("datetime"))
+    totals = frames.agg(F.count(F.lit(1)).alias("raw"), F.count(ts).alias("valid_time"))
+    timed = frames.select("src", ts.alias("_ts"), "capture_file", "line_no", "rssi").where(F.col("_ts").isNotNull())
+    keys = timed.groupBy("src", "_ts").agg(F.min(F.struct("capture_file", "line_no", "rssi")).alias("_f"))
+    firsts = keys.select("src", F.col("_f.rssi").alias("rssi"))
+    in_range = firsts.where(rssi_in_range(rssi_min, rssi_max))
+    kept = exclude_macs(in_range, excluded)
+    stages = [
+        ("raw", totals.select(F.col("raw"))),
+        ("valid_time", totals.select(F.col("valid_time"))),
+        ("deduplicated", firsts.agg(F.count(F.lit(1)))),
+        ("rssi_in_range", in_range.agg(F.count(F.lit(1)))),
+        ("not_excluded", kept.agg(F.count(F.lit(1)))),
+    ]
     rows = F.array(
         *[
-            F.struct(F.lit(n).alias("stage"), F.lit(i + 1).alias("stage_order"), c.cast("bigint").alias("n_rows"))
-            for i, (n, c) in enumerate(stages)
+            F.struct(F.lit(n).alias("stage"), F.lit(i + 1).alias("stage_order"), q.scalar().cast("bigint").alias("n_rows"))
+            for i, (n, q) in enumerate(stages)
         ]
     )
-    return counts.select(F.inline(rows))
+    return frames.sparkSession.range(1).select(F.inline(rows))

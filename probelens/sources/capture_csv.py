@@ -26,8 +26,8 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Most columns a capture file may have.
-MAX_COLUMNS = 64
+# Most columns a capture file may have (parsing cost grows with this width).
+MAX_COLUMNS = 32
 
 # Most file splits whose offsets and headers (about 1 kB each) are broadcast; beyond
 # that the rows are joined with them by shuffle.
@@ -50,19 +50,23 @@ def list_capture_files(spark: SparkSession, folder: str) -> list[str]:
 
 def _typed(text: DataFrame) -> DataFrame:
     """Missing-value spellings to NULL, then the declared column types."""
+    names = [f.name for f in SCAN_SCHEMA.fields]
+    present = text.select(
+        *[F.col(n) if n in ("capture_file", "line_no") else F.when(~F.col(n).isin(NULL_TOKENS), F.col(n)).alias(n)
+          for n in names]
+    )
     cols = []
     for f in SCAN_SCHEMA.fields:
         c = F.col(f.name)
-        if f.name in ("capture_file", "line_no"):
-            cols.append(c.cast(f.dataType).alias(f.name))
-            continue
-        c = F.when(~c.isin(NULL_TOKENS), c)
-        if isinstance(f.dataType, T.LongType):
-            c = F.coalesce(c.try_cast("bigint"), F.when(c.try_cast("double") == F.floor(c.try_cast("double")), c.try_cast("double").try_cast("bigint")))
+        if isinstance(f.dataType, T.LongType) and f.name != "line_no":
+            as_double = c.try_cast("double")
+            c = F.coalesce(c.try_cast("bigint"), F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")))
         elif isinstance(f.dataType, T.DoubleType):
             c = c.try_cast("double")
+        else:
+            c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
-    return text.select(*cols)
+    return present.select(*cols)
 
 
 def read_capture_csv(
@@ -91,32 +95,33 @@ def read_capture_csv(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        *positional,
+        F.array(*positional).alias("_cells"),
     )
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("_id").alias("_first_id"),
-        F.min_by(F.array(*positional), F.col("_id")).alias("_first_row"),
+        F.min_by(F.col("_cells"), F.col("_id")).alias("_first_row"),
     )
     in_file = Window.partitionBy("_path").orderBy("_block")
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).withColumn("_header", F.first("_first_row").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    split_info = maybe_broadcast(
-        splits.select("_path", "_block", "_offset", "_first_id", "_header"), max_rows=SPLIT_BROADCAST_MAX_ROWS
-    )
-    located = raw.join(split_info, ["_path", "_block"])
-    index = F.col("_offset") + F.col("_id") - F.col("_first_id")
-    lines = located.withColumn("line_no", index).where(F.col("line_no") > 0)
-    cells = F.array(*positional)
-    bound = []
     for name, _ in CAPTURE_FIELDS:
         spellings = [csv for csv, table in CSV_HEADER_NAMES.items() if table == name] + [name]
         pos = F.lit(0)
         for spelling in reversed(spellings):
             found = F.array_position(F.col("_header"), F.lit(spelling))
             pos = F.when(found > 0, found).otherwise(pos)
-        bound.append(F.when(pos > 0, F.try_element_at(cells, pos.cast("int"))).alias(name))
+        splits = splits.withColumn(f"_pos_{name}", pos.cast("int"))
+    info_columns = ["_path", "_block", "_offset", "_first_id", *[f"_pos_{n}" for n, _ in CAPTURE_FIELDS]]
+    split_info = maybe_broadcast(splits.select(*info_columns), max_rows=SPLIT_BROADCAST_MAX_ROWS)
+    located = raw.join(split_info, ["_path", "_block"])
+    index = F.col("_offset") + F.col("_id") - F.col("_first_id")
+    lines = located.withColumn("line_no", index).where(F.col("line_no") > 0)
+    bound = [
+        F.when(F.col(f"_pos_{n}") > 0, F.try_element_at(F.col("_cells"), F.col(f"_pos_{n}"))).alias(n)
+        for n, _ in CAPTURE_FIELDS
+    ]
     return _typed(lines.select("capture_file", "line_no", *bound))
 
 

@@ -39,6 +39,7 @@ def test_first_file_wins_duplicate_key(spark, scratch):
 
 
 def test_quoting_null_tokens_and_line_numbers(spark, scratch):
+    # Made-up capture lines with quoted separators, a quoted line break and NA spellings.
     _write(scratch, "q.csv", 'src;src_vendor;dot11elt\n"a""b;c";NA;x\n"multi\nline";  pad ;\n;nan;"y"\n')
     rows = sorted(read_capture_dir(spark, scratch).collect(), key=lambda r: r.line_no)
     assert [(r.line_no, r.src, r.src_vendor, r.dot11elt) for r in rows] == [
@@ -64,6 +65,7 @@ def test_union_by_name_aligns_columns(spark):
 
 
 def test_export_round_trip(spark, scratch):
+    # Made-up rows with quotes, separators, padding, a tab and non-ASCII text.
     df = spark.createDataFrame(
         [("f", 1, ' a"b;c ', "Émeraude\tRéseaux", 1.5), ("f", 2, "", None, None)],
         "capture_file string, line_no long, src string, src_vendor string, rssi double",

@@ -98,3 +98,27 @@ def test_approximate_counts_within_bounds(spark, sf001):
     top = {r.src: r.est_requests for r in approx.approx_top_devices(fp).collect()}
     assert {s for s, n in counts.items() if n >= 0.01 * total} <= set(top)
     assert all(counts[s] >= 0.009 * total and abs(top[s] - counts[s]) <= 0.001 * total for s in top)
+
+
+def test_approx_quantiles_and_daily_counts_within_bounds(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from probelens.operators import distribution
+
+    clean = jobs._clean(spark, sf001)
+    q = {r.datetime: r for r in distribution.approx_rssi_quantiles(clean).collect()}
+    hours = clean.groupBy(F.date_trunc("hour", "datetime").alias("h")).agg(F.sort_array(F.collect_list("rssi")).alias("v"))
+    for r in hours.collect():
+        values, n = r.v, len(r.v)
+        got = q[r.h]
+        assert got.p10 <= got.p50 <= got.p90
+        for p, quantile in ((got.p10, 0.1), (got.p50, 0.5), (got.p90, 0.9)):
+            target = math.ceil(quantile * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == p]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+    exact = {r.day: r for r in jobs.daily_unique_devices(spark, sf001).collect()}
+    for r in approx.approx_daily_unique_devices(jobs._fingerprinted(spark, sf001)).collect():
+        assert abs(r.approx_fingerprints - exact[r.day].n_fingerprints) <= 0.06 * exact[r.day].n_fingerprints
+        assert abs(r.approx_srcs - exact[r.day].n_srcs) <= 0.06 * exact[r.day].n_srcs

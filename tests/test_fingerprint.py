@@ -14,6 +14,7 @@ SCHEMA = "src_vendor string, oui string, randomized long, ch_freq long, seq_num
 
 
 def test_known_vectors(spark):
+    # Made-up frame fields: an example row, padded variants and missing fields.
     rows = [
         ("acme", "02:00:00", 1, 2412, 17, "ff", "elt1"),
         ("  acme\t", " 02:00:00 ", 1, 2412, 17, "ff ", "　elt1"),
