@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from probelens.operators import cleaning
 from probelens.session import path_exists
@@ -49,10 +50,11 @@ def merge_capture_day(
     """
     timed = cleaning.drop_null_timestamp(batch)
     first = cleaning.dedup_keep_first(timed).withColumn("key_date", F.to_date("datetime"))
+    stored = T.StructType([*first.schema.fields, T.StructField("merge_day", T.IntegerType())])
     if path_exists(spark, keys_path):
         batch_dates = first.select("key_date").distinct()
         earlier = (
-            spark.read.parquet(keys_path)
+            spark.read.schema(stored).parquet(keys_path)
             .where(F.col("merge_day") < F.lit(int(day)))
             .join(batch_dates, "key_date", "left_semi")
             .select("src", "datetime")
@@ -63,7 +65,7 @@ def merge_capture_day(
         new = first
     day_keys = f"{keys_path}/merge_day={day}"
     new.write.mode("overwrite").partitionBy("key_date").parquet(day_keys)
-    decided = spark.read.parquet(day_keys).drop("key_date")
+    decided = spark.read.schema(first.schema).parquet(day_keys).drop("key_date")
     accepted = cleaning.exclude_listed(cleaning.filter_rssi_range(decided), excluded)
     accepted.write.mode("overwrite").parquet(f"{table_path}/merge_day={day}")
 
