@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from probelens.schema import CAPTURE_FIELDS, CSV_HEADER_NAMES, SCAN_SCHEMA
 from probelens.session import maybe_broadcast
 
-# Field texts that read as missing values: the NA spellings pandas' CSV reader knows.
+# Field texts that read as missing values: the common spellings of a missing value in CSV exports.
 NULL_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",

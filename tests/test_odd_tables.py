@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_matches, duckdb_over
-from tests.test_reference_sql import CASES
+from tests.test_query_sql import CASES
 
 ODD_CASES = ["clean_probes", "dedup_keep_first", "occupancy_features", "cleaning_funnel", "quarantine_rejected_probes",
              "hourly_device_activity", "rssi_histogram", "device_sessions", "probe_quality_profile",
@@ -21,6 +21,6 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_odd_tables_match_reference_sql(spark, odd, name):
+def test_odd_tables_match_stated_sql(spark, odd, name):
     query, sql = CASES[name]
     assert_matches(query(spark, odd), duckdb_over(odd), sql)

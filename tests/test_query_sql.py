@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what the SQL states, at sf0.001."""
+"""Every query with a SQL statement of its result returns exactly what the SQL states, at sf0.001."""
 
 import pytest
 
@@ -74,6 +74,6 @@ def con(sf0001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf0001, con, name):
+def test_query_matches_stated_sql(spark, sf0001, con, name):
     query, sql = CASES[name]
     assert_matches(query(spark, sf0001), con, sql)
