@@ -15,9 +15,10 @@ BROADCAST_MAX_ROWS = 1_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh local folder is created and set
-    as the checkpoint folder, so that ``DataFrame.checkpoint`` and the jobs' working
-    tables have a place to go. On a cluster the setting must point at shared storage.
+    When a local-mode session names none, a fresh local folder is created and set as
+    the checkpoint folder, so that ``DataFrame.checkpoint`` and the jobs' working tables
+    have a place to go. On a cluster the setting must point at shared storage; a
+    machine-local folder would be lost with its executor, so its absence is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -26,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="probelens-")
     spark.sparkContext.setCheckpointDir(local)
     return local
