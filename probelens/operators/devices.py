@@ -118,12 +118,12 @@ def device_identity_components(fingerprinted: DataFrame, max_rounds: int = 64) -
         hop = merged.select(F.col("src").alias("label"), F.col("label").alias("label_of_label"))
         jumped = merged.join(hop, "label", "left").select(
             "src", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
+        )
+        compared = jumped.join(labels.withColumnRenamed("label", "old"), "src").select(
+            "src", "label", (F.col("label") != F.col("old")).alias("_changed")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "src").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = compared.select("src", "label")
+        if compared.where(F.col("_changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"device components did not converge in {max_rounds} rounds")
