@@ -38,3 +38,19 @@ def test_flagship_scan_reads_only_needed_columns(spark, sf0001):
 def test_exclusion_list_is_broadcast(spark, sf0001):
     plan = _plan(jobs.clean_probes(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_dedup_limits_rows_before_the_shuffle(spark, sf0001):
+    df = jobs.clean_probes(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_visits_window_runs_over_bucket_summaries(spark, sf0001):
+    df = jobs.device_sessions(spark, sf0001)
+    df.collect()
+    plan = _plan(df)
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    aggregates_before = plan.split("Window [", 1)[1]
+    assert "HashAggregate" in aggregates_before
