@@ -114,3 +114,16 @@ def test_forest_laws_and_reload(spark, synthetic, scratch):
     compared = training.save_and_reload(models, synthetic, os.path.join(scratch, "model"))
     assert compared.where(F.col("before") != F.col("after")).count() == 0
     assert compared.count() == synthetic.count()
+
+
+def test_model_store_reuses_saved_forest(spark, synthetic, scratch):
+    path = os.path.join(scratch, "store")
+    fitted = training.models_for(spark, synthetic, path)
+    loaded = training.models_for(spark, synthetic, path)
+    a = {(r.capture_file, r.line_no): r.prediction for r in fitted.forest.transform(fitted.scaled).collect()}
+    b = {(r.capture_file, r.line_no): r.prediction for r in loaded.forest.transform(loaded.scaled).collect()}
+    assert a == b
+    scored = training.score(training.load_models(path), synthetic)
+    assert scored.count() == synthetic.count()
+    lo, hi = fitted.scaled.where("split = 'train'").agg(F.min("occupancy"), F.max("occupancy")).first()
+    assert scored.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
