@@ -127,3 +127,15 @@ def test_model_store_reuses_saved_forest(spark, synthetic, scratch):
     assert scored.count() == synthetic.count()
     lo, hi = fitted.scaled.where("split = 'train'").agg(F.min("occupancy"), F.max("occupancy")).first()
     assert scored.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
+
+
+def test_whole_table_least_squares_laws(spark, sf0001):
+    from probelens.plans import jobs
+
+    model, scaled = jobs._whole_table_linear(spark, sf0001)
+    resid = model.transform(scaled).withColumn("r", F.col("occupancy") - F.col("prediction"))
+    sums = resid.agg(F.sum("r"), *[F.sum(F.col("r") * F.col(f"scaled_{c}")) for c in feat_list()]).first()
+    scale = resid.agg(F.sum(F.abs("occupancy"))).first()[0]
+    assert all(abs(v) <= 1e-6 * scale for v in sums)
+    coefficients = jobs.fit_linear_regression(spark, sf0001).collect()
+    assert [r.term for r in coefficients] == ["intercept", *feat_list()]
