@@ -89,3 +89,17 @@ def test_dedup_is_idempotent_and_partition_independent(spark, sf0001):
     assert a == sorted(tuple(r) for r in twice.select(*key).collect())
     assert a == sorted(tuple(r) for r in spread.select(*key).collect())
     assert once.count() == once.select("src", "datetime").distinct().count()
+
+
+def test_feature_table_independent_of_partitioning(spark, sf0001):
+    from probelens.sources.tables import read_excluded_macs, read_probe_frames
+
+    frames, macs = read_probe_frames(spark, sf0001), read_excluded_macs(spark, sf0001)
+
+    def table(f):
+        rows = buckets.occupancy_features(cleaning.fingerprinted_clean_probes(f, macs)).collect()
+        return sorted((r.datetime, r.unique_devices, r.total_requests, round(r.avg_rssi, 9)) for r in rows)
+
+    base = table(frames)
+    assert base == table(frames.repartition(13)) == table(frames.repartition(3, "src"))
+    assert all(1 <= u <= n for _, u, n, _ in base)
