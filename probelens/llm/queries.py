@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelens.llm import byte_bpe, decontaminate
+from probelens.llm import byte_bpe, decontaminate, minhash
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
@@ -42,3 +42,14 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, by two-word shingles, and whether it stays."""
+    found = minhash.near_duplicates(_table(spark, folder, "documents"), width=2)
+    return found.select(
+        "doc_id",
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"),
+    )
