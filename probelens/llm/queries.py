@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelens.llm import byte_bpe, decontaminate, minhash
+from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
@@ -53,3 +53,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("component").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"),
     )
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document and the verdict of the host-level rules."""
+    judged = quality_rules.judge_by_host(_table(spark, folder, "documents"))
+    return judged.select("doc_id", *quality_rules.MEASURES, F.col("failed").alias("base_failed"), "kept")
