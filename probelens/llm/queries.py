@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules
+from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules, secrets
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
@@ -59,3 +59,22 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and the verdict of the host-level rules."""
     judged = quality_rules.judge_by_host(_table(spark, folder, "documents"))
     return judged.select("doc_id", *quality_rules.MEASURES, F.col("failed").alias("base_failed"), "kept")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and a digest for the basic kinds, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    basic = ("assign", "access", "hex")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, basic),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
