@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules, secrets
+from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules, secrets, url_filter
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
@@ -78,3 +78,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page's address is allowed or blocked, and by which site rule."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"))
