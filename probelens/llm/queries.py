@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelens.llm import byte_bpe, decontaminate, minhash, quality_rules, secrets, url_filter
+from probelens.llm import (
+    byte_bpe,
+    decontaminate,
+    language,
+    minhash,
+    quality_model,
+    quality_rules,
+    secrets,
+    url_filter,
+)
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
@@ -18,6 +27,28 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _fold(folds: int, key: str = "doc_id") -> Column:
+    """The fold of a row, by the checksum of its key; models are tested on one fold and learn from the others."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    model = language.train_language_model(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, learned from four fifths of the labelled documents."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = _fold(5) == 0
+    model = quality_model.train_quality_model(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= quality_model.THRESHOLD).cast("int")
+    return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from how many benchmark items."""
     found = decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

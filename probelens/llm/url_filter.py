@@ -81,11 +81,12 @@ spam-blog.example.org/en/930/                           adult-zone.example.com/e
 
 def _buckets(address: Column) -> Column:
     """The distinct hashed n-grams of an address."""
-    grams = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(address) - n + 1, F.lit(1))), lambda i, n=n: F.substring(address, i, F.lit(n)))
-        for n in LENGTHS
-    ]
-    return F.array_distinct(F.transform(F.concat(*grams), lambda gram: F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")))
+
+    def grams(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(address) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(address, i, F.lit(n)))
+
+    return F.array_distinct(F.transform(F.concat(*map(grams, LENGTHS)), lambda gram: F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")))
 
 
 def fit_addresses(labelled: DataFrame) -> tuple[float, list[float]]:
@@ -99,7 +100,7 @@ def fit_addresses(labelled: DataFrame) -> tuple[float, list[float]]:
 
 def filter_urls(
     pages: DataFrame, rules: list[SiteRule] = SITE_RULES, labelled: DataFrame | None = None, *,
-    key: str = "page_id", url: str = "url",
+    key: str = "page_id", url: str = "url", threshold: float = 0.6,
 ) -> DataFrame:
     """``key``, ``host``, ``path``, the ``rule`` that fits (or null), ``score`` and ``verdict``.
 
@@ -123,5 +124,5 @@ def filter_urls(
     logit = F.aggregate("buckets", F.lit(intercept), lambda total, b: total + F.get(table, b))
     rows = rows.withColumns({"rule": rule, "ruled": verdict, "buckets": _buckets(F.concat("host", "path"))})
     rows = rows.withColumn("score", F.when(F.col("host") == "", 0.0).otherwise(1 / (1 + F.exp(-logit))))
-    own = F.when(F.col("score") > 0.5, "block").otherwise("allow")
+    own = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return rows.select(key, "host", "path", "rule", "score", F.coalesce("ruled", own).alias("verdict"))
