@@ -11,6 +11,7 @@ from probelens.llm import (
     byte_bpe,
     decontaminate,
     language,
+    language_model,
     minhash,
     quality_model,
     quality_rules,
@@ -32,6 +33,10 @@ def _fold(folds: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def _byte_ranks() -> dict[bytes, int]:
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
+
+
 def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from two thirds of the documents."""
     docs = _table(spark, folder, "documents")
@@ -65,8 +70,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their token ids and of the decoded texts."""
-    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
-    coded = byte_bpe.round_trip(_table(spark, folder, "documents"), ranks)
+    coded = byte_bpe.round_trip(_table(spark, folder, "documents"), _byte_ranks())
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -114,3 +118,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's address is allowed or blocked, and by which site rule."""
     return url_filter.filter_urls(_table(spark, folder, "pages"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is to a model and by word counts, learned from six sevenths of them."""
+    held_out = _fold(7) == 2
+    scored = language_model.score_texts(_table(spark, folder, "documents"), _byte_ranks(), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
