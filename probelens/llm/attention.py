@@ -1,7 +1,8 @@
 """A small causal self-attention model over subword classes, in NumPy.
 
 A class stands for one frequent subword or for several rare ones. The model predicts the next
-class from the classes before it; which subword of a class follows is a matter of its share.
+class from the classes before it, in two steps: its group of classes, then the class within the
+group. That takes two short sums per position where one over all classes would take a long one.
 """
 
 from __future__ import annotations
@@ -10,61 +11,86 @@ import numpy as np
 
 # Positions of a window, and by how many the next window is shifted. Each position is scored in
 # the first window that holds it, so all but a text's first have at least WINDOW - SHIFT before them.
-WINDOW, SHIFT = 32, 24
-DIMENSIONS = 16
+WINDOW, SHIFT = 16, 12
+DIMENSIONS, GROUPS, MEMBERS = 16, 32, 32
+CLASSES = GROUPS * MEMBERS
 
-_BATCH = 192
+_BATCH = 512
+
+
+def _shares(logits: np.ndarray) -> np.ndarray:
+    logits = np.exp(logits - logits.max(1, keepdims=True))
+    return logits / logits.sum(1, keepdims=True)
+
+
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen column's share in each row's exponentials."""
+    np.clip(logits, -60, 60, out=logits)
+    own = logits[np.arange(len(logits)), chosen].astype(np.float64)
+    return own - np.log(np.exp(logits, out=logits).sum(1))
 
 
 class CausalAttention:
     """One attention head with relative positions, and a direct path from the last class."""
 
-    def __init__(self, classes: int, seed: int = 3) -> None:
+    def __init__(self, seed: int = 3) -> None:
         random = np.random.default_rng(seed)
-        shapes = {name: (classes, DIMENSIONS) for name in ("query", "key", "value", "own")}
-        shapes |= {"out": (DIMENSIONS, classes)}
+        shapes = {name: (CLASSES, DIMENSIONS) for name in ("query", "key", "value", "own")}
+        shapes |= {"group": (DIMENSIONS, GROUPS), "member": (GROUPS, DIMENSIONS, MEMBERS)}
         self.weights = {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
-        self.weights |= {"bias": np.zeros(classes, np.float32), "distance": np.zeros(WINDOW, np.float32)}
-        self.classes = classes
+        zeros = {"group_bias": GROUPS, "member_bias": (GROUPS, MEMBERS), "distance": WINDOW}
+        self.weights |= {name: np.zeros(shape, np.float32) for name, shape in zeros.items()}
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         query, key, value = w["query"][inputs], w["key"][inputs], w["value"][inputs]
         scores = query @ key.transpose(0, 2, 1)
         scores += np.where(_BACK >= 0, w["distance"][_BACK], np.float32(-1e9))
-        scores -= scores.max(-1, keepdims=True)
+        np.minimum(scores, 60, out=scores)
         np.exp(scores, out=scores)
         scores /= scores.sum(-1, keepdims=True)
         hidden = scores @ value
         hidden += w["own"][inputs]
-        logits = hidden.reshape(-1, DIMENSIONS) @ w["out"]
-        logits += w["bias"]
-        return query, key, value, scores, hidden, logits
+        return query, key, value, scores, hidden
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target after the inputs up to its position, by window."""
-        found = np.empty(inputs.shape, np.float64)
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Natural log probability of the counted targets of each window, added up."""
+        w, found = self.weights, np.zeros(len(inputs))
         for i in range(0, len(inputs), _BATCH):
-            logits = self._forward(inputs[i : i + _BATCH])[-1]
-            own = targets[i : i + _BATCH].ravel()
-            chosen = logits[np.arange(len(own)), own]
-            np.clip(logits, -60, 60, out=logits)
-            np.exp(logits, out=logits)
-            found[i : i + _BATCH] = (np.clip(chosen, -60, 60) - np.log(logits.sum(1))).reshape(-1, WINDOW)
+            window, at = np.nonzero(counted[i : i + _BATCH])
+            hidden = self._hidden(inputs[i : i + _BATCH])[-1][window, at]
+            group, member = np.divmod(targets[i : i + _BATCH][window, at], MEMBERS)
+            logs = _log_share(hidden @ w["group"] + w["group_bias"], group)
+            order = np.argsort(group, kind="stable")
+            ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+            for g, (a, b) in enumerate(zip([0, *ends], ends, strict=False)):
+                if a < b:
+                    own = order[a:b]
+                    logs[own] += _log_share(hidden[own] @ w["member"][g] + w["member_bias"][g], member[own])
+            found[i : i + _BATCH] = np.bincount(window, logs, len(inputs[i : i + _BATCH]))
         return found
 
     def _gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        query, key, value, attention, hidden, logits = self._forward(inputs)
-        logits = np.exp(logits - logits.max(1, keepdims=True))
-        logits /= logits.sum(1, keepdims=True)
-        logits[np.arange(len(logits)), targets.ravel()] -= 1
-        logits *= counted.reshape(-1, 1) / max(1, counted.sum())
-        d_hidden = (logits @ w["out"].T).reshape(hidden.shape)
+        query, key, value, attention, hidden = self._hidden(inputs)
+        flat, every = hidden.reshape(-1, DIMENSIONS), np.arange(inputs.size)
+        weight = (counted.reshape(-1, 1) / max(1, counted.sum())).astype(np.float32)
+        group, member = np.divmod(targets.ravel(), MEMBERS)
+        d_group = _shares(flat @ w["group"] + w["group_bias"])
+        d_group[every, group] -= 1
+        d_group *= weight
+        members = w["member"][group]
+        d_member = _shares((flat[:, None] @ members)[:, 0] + w["member_bias"][group])
+        d_member[every, member] -= 1
+        d_member *= weight
+        d_hidden = (d_group @ w["group"].T + (members @ d_member[:, :, None])[:, :, 0]).reshape(hidden.shape)
+        in_group = np.zeros((GROUPS, inputs.size), np.float32)
+        in_group[group, every] = 1
+        outer = (flat[:, :, None] * d_member[:, None]).reshape(inputs.size, -1)
         d_attention = d_hidden @ value.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True))
-        one_hot = np.zeros((inputs.size, self.classes), np.float32)
-        one_hot[np.arange(inputs.size), inputs.ravel()] = 1
+        one_hot = np.zeros((inputs.size, CLASSES), np.float32)
+        one_hot[every, inputs.ravel()] = 1
         gathered = {
             "query": d_scores @ key, "key": d_scores.transpose(0, 2, 1) @ query,
             "value": attention.transpose(0, 2, 1) @ d_hidden, "own": d_hidden,
@@ -72,9 +98,12 @@ class CausalAttention:
         found = {name: one_hot.T @ d.reshape(-1, DIMENSIONS) for name, d in gathered.items()}
         back = d_scores.sum(0)
         found["distance"] = np.bincount(_BACK[_BACK >= 0], back[_BACK >= 0], WINDOW)
-        return found | {"out": hidden.reshape(-1, DIMENSIONS).T @ logits, "bias": logits.sum(0)}
+        return found | {
+            "group": flat.T @ d_group, "group_bias": d_group.sum(0),
+            "member": (in_group @ outer).reshape(w["member"].shape), "member_bias": in_group @ d_member,
+        }
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = 600, size: int = 64) -> None:
+    def train(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = 700, size: int = 96) -> None:
         """Adam on random batches of windows; ``counted`` marks the positions that are scored."""
         random = np.random.default_rng(4)
         first = {name: np.zeros_like(x) for name, x in self.weights.items()}

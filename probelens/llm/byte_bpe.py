@@ -103,6 +103,13 @@ class BytePairEncoder:
         self._learn(list(pieces.difference(self.known)), list(blank_first.difference(self.known, pieces)))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
+    def counts(self, pieces: list[str]) -> list[int]:
+        """The number of tokens of each piece."""
+        if not self.known:
+            self.known = self._whole()
+        self._learn(list(set(pieces).difference(self.known)), [])
+        return [len(self.known[piece]) // 4 for piece in pieces]
+
     def _learn(self, words: list[str], blank_first: list[str]) -> None:
         """Remember the tokens of new words; those that begin with a blank are cut in one search."""
         flat = [piece for word in words for piece in self.split(word)] + self.split("".join(blank_first))

@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelens.llm.attention import CausalAttention, text_windows
+from probelens.llm.attention import CLASSES, CausalAttention, text_windows
 from probelens.llm.byte_bpe import BytePairEncoder
 from probelens.llm.samples import spread
 from probelens.llm.texts import Slice, per_text, slices, words
 from probelens.session import work_path
 
 # Words that are broadcast with their counts, texts that the attention weights are fitted to,
-# and classes of subwords, of which the first are for single ones.
-FREQUENT_WORDS, TRAINING_TEXTS, CLASSES, SINGLE = 1 << 18, 2000, 128, 96
+# and how many subwords have a class of their own.
+FREQUENT_WORDS, TRAINING_TEXTS, SINGLE = 1 << 18, 2000, CLASSES - 32
 
 _END = np.uint64(1)
 _HELD = 1_000_000
@@ -59,14 +59,17 @@ def _subwords(part: Slice, encoder: BytePairEncoder) -> list[np.ndarray]:
 class Classes:
     """Classes of subwords and the log share of each subword in its class."""
 
-    def __init__(self, counts: np.ndarray) -> None:
+    def __init__(self, counts: np.ndarray, begins_word: np.ndarray) -> None:
         counts = counts + 1.0
         order = np.argsort(-counts, kind="stable")
+        # Groups are of neighbouring classes, so those that begin words come before the others.
+        single = order[:SINGLE][np.argsort(~begins_word[order[:SINGLE]], kind="stable")]
         self.of = np.zeros(len(counts), np.int64)
-        self.of[order[:SINGLE]] = np.arange(min(SINGLE, len(counts)))
+        self.of[single] = np.arange(len(single))
         rest = order[SINGLE:]
         mass = np.cumsum(counts[rest])
-        self.of[rest] = SINGLE + ((mass - counts[rest]) / mass[-1] * (CLASSES - SINGLE)).astype(np.int64) if len(rest) else 0
+        if len(rest):
+            self.of[rest] = SINGLE + ((mass - counts[rest]) / mass[-1] * (CLASSES - SINGLE)).astype(np.int64)
         self.log_share = np.log(counts / np.bincount(self.of, counts, CLASSES)[self.of])
 
 
@@ -116,7 +119,7 @@ def score_texts(
     )
     texts = spark.read.parquet(f"{path}/texts")
 
-    model = context.broadcast(_fit(texts, len(ranks) + 1))
+    model = context.broadcast(_fit(texts, ranks))
     scored = texts.select("row", "own", "n_tokens", "n_common", "logs", "subwords").mapInArrow(
         lambda batches: _score(batches, *model.value),
         f"row bigint, own {docs.schema[key].dataType.simpleString()}, n_tokens bigint, n_common bigint, logs double, score double",
@@ -135,8 +138,11 @@ def score_texts(
     )
 
 
-def _fit(texts: DataFrame, size: int) -> tuple[Classes, CausalAttention]:
+def _fit(texts: DataFrame, ranks: dict[bytes, int]) -> tuple[Classes, CausalAttention]:
     """Subword shares from all training texts, attention weights from a sample of them."""
+    size = max(ranks.values()) + 2
+    begins_word = np.zeros(size, bool)
+    begins_word[[0, *[rank + 1 for token, rank in ranks.items() if token.startswith(b" ")]]] = True
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
@@ -151,12 +157,12 @@ def _fit(texts: DataFrame, size: int) -> tuple[Classes, CausalAttention]:
     found = training.select("subwords").mapInArrow(count, "subword bigint, n bigint").groupBy("subword").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size)
     counts[found["subword"].to_numpy()] = found["n"].to_numpy()
-    classes = Classes(counts)
+    classes = Classes(counts, begins_word)
     chosen = spread(training.select("row"), TRAINING_TEXTS)
     # A few thousand subwords of a text are enough to fit weights to.
     sample = texts.join(F.broadcast(chosen), "row", "left_semi").select("row", F.substring("subwords", 1, 16384).alias("ids")).toArrow()
     rows = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in sample.sort_by("row")["ids"].to_pylist()]
-    model = CausalAttention(CLASSES)
+    model = CausalAttention()
     if rows:
         subwords, bounds = _joined(rows)
         model.train(*text_windows(classes.of[subwords], bounds)[:3])
@@ -169,7 +175,7 @@ def _score(batches: Iterator[pa.RecordBatch], classes: Classes, model: CausalAtt
             part = batch.slice(first, 64)
             subwords, bounds = _joined([np.frombuffer(ids, "<u4") for ids in part.column(5).to_pylist()])
             inputs, targets, counted, text = text_windows(classes.of[subwords], bounds)
-            found = np.where(counted, model.log_probabilities(inputs, targets), 0).sum(1)
+            found = model.log_probabilities(inputs, targets, counted)
             shares = np.concatenate([[0.0], np.cumsum(classes.log_share[subwords])])
             score = np.bincount(text, found, len(part)) + shares[bounds[1:]] - shares[bounds[:-1] + 1]
             yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(score / np.log(10))], [*part.schema.names[:5], "score"])

@@ -11,12 +11,15 @@ If the labelled texts are all of one kind or missing, every text gets the same s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelens.llm.samples import spread
-from probelens.llm.texts import Slice, per_text
+from probelens.llm.texts import Slice, per_text, slices
 
 # Labelled texts that the model is fitted to, and feature buckets.
 TRAINING_TEXTS, BUCKETS = 10_000, 1 << 16
@@ -107,3 +110,16 @@ def score_quality(docs: DataFrame, model: QualityModel, *, key: str = "doc_id",
     """``key`` and ``score``, the probability from 0 to 1 that the text is good."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return per_text(docs, key, text, "score double", lambda part: [[shared.value.score(x) for x in features(part)]])
+
+
+def keep_good(docs: DataFrame, model: QualityModel, *, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least ``threshold``, with the columns they came with."""
+    shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(column)):
+                good = [shared.value.score(x) >= threshold for x in features(part)]
+                yield batch.slice(part.first, part.n).filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -16,6 +16,7 @@ from probelens.llm import (
     quality_model,
     quality_rules,
     secrets,
+    token_edits,
     url_filter,
 )
 from probelens.sources.tables import table_path
@@ -125,3 +126,8 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(7) == 2
     scored = language_model.score_texts(_table(spark, folder, "documents"), _byte_ranks(), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def tokens_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of each document before and after its repeated lines are dropped."""
+    return token_edits.count_after_edits(_table(spark, folder, "documents"), _byte_ranks())
