@@ -24,13 +24,13 @@ from probelens.llm.texts import Slice, per_text
 # The split pattern published with the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered by each Python worker; beyond it, the memory starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 _WIDE = re.compile(r" (\s|$)")
 _NONE = np.int64(2**62)
 _LONG = 512
 # Larger slices let more new pieces be merged at once.
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
