@@ -11,11 +11,15 @@ import numpy as np
 
 # Positions of a window, and by how many the next window is shifted. Each position is scored in
 # the first window that holds it, so all but a text's first have at least WINDOW - SHIFT before them.
-WINDOW, SHIFT = 16, 12
+WINDOW, SHIFT = 16, 13
 DIMENSIONS, GROUPS, MEMBERS = 16, 32, 32
 CLASSES = GROUPS * MEMBERS
 
-_BATCH = 512
+_BATCH = 1536
+
+
+_MOST = np.float32(60)  # exponentials beyond it could overflow when added up
+_ONES = np.ones(max(GROUPS, MEMBERS), np.float32)
 
 
 def _shares(logits: np.ndarray) -> np.ndarray:
@@ -25,9 +29,9 @@ def _shares(logits: np.ndarray) -> np.ndarray:
 
 def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log of the chosen column's share in each row's exponentials."""
-    np.clip(logits, -60, 60, out=logits)
-    own = logits[np.arange(len(logits)), chosen].astype(np.float64)
-    return own - np.log(np.exp(logits, out=logits).sum(1))
+    np.minimum(logits, _MOST, out=logits)
+    own = np.take_along_axis(logits, chosen[:, None], 1)[:, 0]
+    return own - np.log(np.exp(logits, out=logits) @ _ONES[: logits.shape[1]])
 
 
 class CausalAttention:
@@ -46,7 +50,7 @@ class CausalAttention:
         query, key, value = w["query"][inputs], w["key"][inputs], w["value"][inputs]
         scores = query @ key.transpose(0, 2, 1)
         scores += np.where(_BACK >= 0, w["distance"][_BACK], np.float32(-1e9))
-        np.minimum(scores, 60, out=scores)
+        np.minimum(scores, _MOST, out=scores)
         np.exp(scores, out=scores)
         scores /= scores.sum(-1, keepdims=True)
         hidden = scores @ value

@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelens.llm.attention import CLASSES, CausalAttention, text_windows
-from probelens.llm.byte_bpe import BytePairEncoder
+from probelens.llm.byte_bpe import PATTERN
 from probelens.llm.samples import spread
 from probelens.llm.texts import Slice, per_text, slices, words
 from probelens.session import work_path
@@ -29,31 +30,32 @@ from probelens.session import work_path
 FREQUENT_WORDS, TRAINING_TEXTS, SINGLE = 1 << 18, 2000, CLASSES - 32
 
 _END = np.uint64(1)
-_HELD = 1_000_000
+_HELD = 2_000_000
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes and their counts, summed up over many slices before they are passed on."""
-    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def rows() -> pa.RecordBatch:
+        hashes, at = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([n for _, n in held]), len(hashes)).astype(np.int64)
+        held.clear()
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     for batch in batches:
         for part in slices(batch.column(0)):
-            new, n = np.unique(words(part).hashes, return_counts=True)
-            hashes, at = np.unique(np.concatenate([hashes, new, [_END]]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n, [part.n]]), len(hashes)).astype(np.int64)
-            if len(hashes) > _HELD:
+            held += [np.unique(words(part).hashes, return_counts=True), (np.array([_END]), np.array([part.n]))]
+            if sum(len(n) for _, n in held) > _HELD:
                 yield rows()
-                hashes, counts = hashes[:0], counts[:0]
-    yield rows()
+    if held:
+        yield rows()
 
 
-def _subwords(part: Slice, encoder: BytePairEncoder) -> list[np.ndarray]:
+def _subwords(part: Slice, encoder: tiktoken.Encoding) -> list[np.ndarray]:
     """Subwords of each text, from 1; 0 is the end."""
     texts = [b" ".join([b"", *part.text(i).lower().split()]).decode() for i in range(part.n)]
-    return [np.frombuffer(ids, "<u4") + 1 for ids in encoder.encode(texts)]
+    return [np.array(encoder.encode_ordinary(text), np.uint32) + np.uint32(1) for text in texts]
 
 
 class Classes:
@@ -98,7 +100,7 @@ def score_texts(
     top = known.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
     frequent = context.broadcast((top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]))
-    encoder = context.broadcast(BytePairEncoder(ranks))
+    encoder = context.broadcast(tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
     def prepare(part: Slice) -> list:
         hashes, n = frequent.value
@@ -114,7 +116,7 @@ def score_texts(
 
     rows = own.select(F.struct(F.monotonically_increasing_id().alias("row"), "own", "training").alias("own"), "text")
     schema = "n_tokens bigint, n_common bigint, logs double, rare array<bigint>, subwords binary"
-    per_text(rows, "own", "text", schema, prepare, 4 << 20).select("own.*", *[c.split()[0] for c in schema.split(", ")]).write.parquet(
+    per_text(rows, "own", "text", schema, prepare).select("own.*", *[c.split()[0] for c in schema.split(", ")]).write.parquet(
         f"{path}/texts"
     )
     texts = spark.read.parquet(f"{path}/texts")
