@@ -3,7 +3,8 @@
 Texts are read as words between white space, with A-Z lower-cased, and one end. The model sees
 the words' byte-level BPE subwords: a causal self-attention model predicts the class of the next
 subword in overlapping windows, and corpus counts give the subword's share of its class. Subwords
-and words are counted over all training texts; only the attention weights are fitted to a sample.
+and words are counted over all training texts. The attention weights start from windows drawn from
+all of them; then each partition goes on through all its windows, and the results are averaged.
 
 The word-frequency score needs the count of every word. The most frequent words are broadcast,
 a fixed number of them; the others are joined by hash. Null and empty texts are just an end.
@@ -11,26 +12,28 @@ a fixed number of them; the others are joined by hash. Null and empty texts are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelens.llm.attention import CLASSES, CausalAttention, text_windows
+from probelens.llm.attention import CLASSES, SHIFT, WINDOW, CausalAttention, text_windows
 from probelens.llm.byte_bpe import PATTERN
-from probelens.llm.samples import spread
 from probelens.llm.texts import Slice, per_text, slices, words
 from probelens.session import work_path
 
-# Words that are broadcast with their counts, texts that the attention weights are fitted to,
+# Words that are broadcast with their counts, windows that the attention weights start from,
 # and how many subwords have a class of their own.
-FREQUENT_WORDS, TRAINING_TEXTS, SINGLE = 1 << 18, 2000, CLASSES - 32
+FREQUENT_WORDS, FIRST_WINDOWS, SINGLE = 1 << 18, 1 << 16, CLASSES - 32
 
 _END = np.uint64(1)
 _HELD = 2_000_000
+_SUMS = 16  # tasks that add up the partitions' weights
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,7 @@ def score_texts(
 
 
 def _fit(texts: DataFrame, ranks: dict[bytes, int]) -> tuple[Classes, CausalAttention]:
-    """Subword shares from all training texts, attention weights from a sample of them."""
+    """Subword shares and attention weights from all training texts."""
     size = max(ranks.values()) + 2
     begins_word = np.zeros(size, bool)
     begins_word[[0, *[rank + 1 for token, rank in ranks.items() if token.startswith(b" ")]]] = True
@@ -160,15 +163,62 @@ def _fit(texts: DataFrame, ranks: dict[bytes, int]) -> tuple[Classes, CausalAtte
     counts = np.zeros(size)
     counts[found["subword"].to_numpy()] = found["n"].to_numpy()
     classes = Classes(counts, begins_word)
-    chosen = spread(training.select("row"), TRAINING_TEXTS)
-    # A few thousand subwords of a text are enough to fit weights to.
-    sample = texts.join(F.broadcast(chosen), "row", "left_semi").select("row", F.substring("subwords", 1, 16384).alias("ids")).toArrow()
-    rows = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in sample.sort_by("row")["ids"].to_pylist()]
     model = CausalAttention()
-    if rows:
-        subwords, bounds = _joined(rows)
-        model.train(*text_windows(classes.of[subwords], bounds)[:3])
-    return classes, model
+    if not counts.any():
+        return classes, model
+    # A text has at most one window more than its subwords fill.
+    share = FIRST_WINDOWS / (counts.sum() / SHIFT + counts[0])
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([6, TaskContext.get().partitionId()])
+        for windows in _windows(batches, shared.value, lambda n: random.random(n) < share):
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in windows], ["inputs", "targets", "counted"])
+
+    drawn = training.select("subwords").mapInArrow(draw, "inputs binary, targets binary, counted binary").toArrow()
+    kinds = {"inputs": np.uint16, "targets": np.uint16, "counted": bool}
+    model.start(*[np.frombuffer(b"".join(drawn[name].to_pylist()), kind).reshape(-1, WINDOW) for name, kind in kinds.items()])
+    return classes, _learned(training, classes, model)
+
+
+def _windows(
+    batches: Iterator[pa.RecordBatch], classes: Classes, drawn: Callable[[int], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of whole texts, given by their subwords: inputs, targets and which positions count."""
+    of = classes.of.astype(np.uint16)
+    for batch in batches:
+        for first in range(0, len(batch), 64):
+            subwords, bounds = _joined([np.frombuffer(ids, "<u4") for ids in batch.column(0).slice(first, 64).to_pylist()])
+            yield text_windows(of[subwords], bounds, drawn)[:3]
+
+
+def _learned(training: DataFrame, classes: Classes, model: CausalAttention) -> CausalAttention:
+    """The model after one pass over all training texts, the mean of what the partitions learned."""
+    shared = training.sparkSession.sparkContext.broadcast((classes, model))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = deepcopy(shared.value[1])
+        if n := own.learn(_windows(batches, shared.value[0])):
+            yield row(n * np.concatenate([x.ravel() for x in own.weights.values()], dtype=np.float64), n)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, n = 0.0, 0
+        for batch in batches:
+            for own, count in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                weights, n = weights + np.frombuffer(own), n + count
+        if n:
+            yield row(weights, n)
+
+    def row(weights: np.ndarray, n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([n])], ["weights", "n"])
+
+    schema = "weights binary, n bigint"
+    found = training.select("subwords").mapInArrow(learn, schema).repartition(_SUMS).mapInArrow(add, schema).toArrow()
+    mean = sum(np.frombuffer(x) for x in found["weights"].to_pylist()) / sum(found["n"].to_pylist())
+    ends = np.cumsum([x.size for x in model.weights.values()])
+    parts = zip(model.weights.items(), np.split(mean, ends[:-1]), strict=True)
+    model.weights = {name: part.reshape(x.shape).astype(np.float32) for (name, x), part in parts}
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], classes: Classes, model: CausalAttention) -> Iterator[pa.RecordBatch]:
