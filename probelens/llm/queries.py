@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from probelens.llm import (
     byte_bpe,
     decontaminate,
+    importance,
     language,
     language_model,
     minhash,
+    packing,
     quality_model,
     quality_rules,
     secrets,
     token_edits,
     url_filter,
+    whitening,
 )
 from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary as a tokenizer's JSON file.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +136,29 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of each document before and after its repeated lines are dropped."""
     return token_edits.count_after_edits(_table(spark, folder, "documents"), _byte_ranks())
+
+
+def draw_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words are like those of the benchmark."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each embedding; a deviation too large for a long is null."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which part of which training sequence of 2048 tokens each document's pieces take."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), encoding="utf-8") as file:
+        vocabulary = file.read()
+    return packing.pack(_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id",
+        "piece",
+        "start",
+        F.col("length").cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("sequence").alias("sequence_id"),
+        F.col("offset").cast("long").alias("offset"),
+    )

@@ -20,13 +20,13 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
-_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 # White-space words: everything between blanks, tabs and line breaks.
 SPACED = ~np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 # Alphanumeric words: digits, letters and all non-ASCII characters.
-ALPHANUMERIC = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
+ALPHANUMERIC = ((LOWER >= 97) & (LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
 
-_CODES = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CODES = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
