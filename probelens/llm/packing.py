@@ -26,21 +26,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from probelens.llm.byte_bpe import PATTERN, BytePairEncoder
 from probelens.llm.texts import slices
-from probelens.session import work_path
+from probelens.session import maybe_broadcast, work_path
 
 # Groups of long pieces. A piece is long if fewer than so many of it fill a sequence; each choice is tried.
 GROUPS, LONG = 96, (5, 2)
-# Words remembered by each Python worker; beyond it, the memory starts anew.
-REMEMBERED = 250_000
 
-_WIDE = re.compile(r" (\s|$)|\0")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+_BLANK = re.compile(r"\s{100000}")
 
 
 class Run(NamedTuple):
@@ -188,26 +186,26 @@ def plan(counts: list[int]) -> list[Run]:
 
 
 class _Encoder:
-    """Token ids as little-endian unsigned 32-bit numbers, looked up by word where the word is known."""
+    """Token ids as little-endian unsigned 32-bit numbers.
 
-    def __init__(self, vocabulary: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    Encodes with the tiktoken library, whose split fails on the longest stretches of white space;
+    texts with such a stretch take the slower encoder.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks, self.slow = ranks, None
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # A blank before a visible character always begins a piece of its own.
-        cut = [_BEFORE_WORD.split(t) if _WIDE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*cut).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+    def encode(self, text: str) -> bytes:
+        if not _BLANK.search(text):
+            return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
+        self.slow = self.slow or BytePairEncoder(self.ranks)
+        return self.slow.encode([text])[0]
 
 
-def _pieces(docs: DataFrame, vocabulary: str, key: str, text: str, capacity: int, end: int) -> DataFrame:
+def _pieces(docs: DataFrame, ranks: dict[bytes, int], key: str, text: str, capacity: int, end: int) -> DataFrame:
     """All pieces, each with its task and its number among the task's pieces of that length."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kind, last = docs.schema[key].dataType, int(end).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +213,8 @@ def _pieces(docs: DataFrame, vocabulary: str, key: str, text: str, capacity: int
         for batch in batches:
             for part in slices(batch.column(1)):
                 rows = []
-                for i, ids in enumerate(encoder.encode([part.text(i).decode() for i in range(part.n)])):
-                    ids += last
+                for i in range(part.n):
+                    ids = encoder.encode(part.text(i).decode()) + last
                     size, start = len(ids) // 4, 0
                     stop = (size - 1) % capacity + 1
                     for piece in range(-(-size // capacity)):
@@ -237,17 +235,17 @@ def _pieces(docs: DataFrame, vocabulary: str, key: str, text: str, capacity: int
 
 
 def pack(
-    docs: DataFrame, vocabulary: str, *, key: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0
+    docs: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0
 ) -> DataFrame:
     """One row per piece: ``key``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``sequence`` and ``offset`` in it.
 
-    ``vocabulary`` is the content of a tokenizer's JSON file. Of a longer document every piece but
-    the first fills a sequence.
+    ``ranks`` is a byte-level vocabulary. Of a longer document every piece but the first fills a
+    sequence.
     """
     spark = docs.sparkSession
     path = work_path(spark, "packing")
-    _pieces(docs, vocabulary, key, text, capacity, end).write.parquet(path)
+    _pieces(docs, ranks, key, text, capacity, end).write.parquet(path)
     pieces = spark.read.parquet(path)
     counts = [0] * (capacity + 1)
     shares = pieces.groupBy("length", "task").agg((F.max("number") + 1).alias("n")).checkpoint()
@@ -267,7 +265,7 @@ def pack(
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], *made], [key, *names])
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    numbered = pieces.join(shares.select("length", "task", before.alias("before")), ["length", "task"])
+    numbered = pieces.join(maybe_broadcast(shares.select("length", "task", before.alias("before"))), ["length", "task"])
     names = ["piece", "start", "length", "ids", "sequence", "offset"]
     return numbered.select("key", *names[:4], (F.col("number") + F.col("before")).alias("number")).mapInArrow(
         place, f"`{key}` {docs.schema[key].dataType.simpleString()}, piece int, start bigint, length int, ids binary, sequence bigint, offset int"

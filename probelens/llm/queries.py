@@ -26,8 +26,6 @@ from probelens.sources.tables import table_path
 
 # File of the byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
-# The same vocabulary as a tokenizer's JSON file.
-BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -151,9 +149,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Which part of which training sequence of 2048 tokens each document's pieces take."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), encoding="utf-8") as file:
-        vocabulary = file.read()
-    return packing.pack(_table(spark, folder, "documents"), vocabulary).select(
+    return packing.pack(_table(spark, folder, "documents"), _byte_ranks()).select(
         "doc_id",
         "piece",
         "start",

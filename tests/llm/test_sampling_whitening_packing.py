@@ -12,12 +12,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from probelens.llm import importance, packing, queries, whitening
+from probelens.llm import byte_bpe, importance, packing, whitening
 
 SCHEMA = "doc_id long, text string, score string, place int, rank string"
 RANDOM = random.Random(7)
 WORDS = ["alpha", "Beta", "gämma", "d3lta", "日本", "x" * 70, "the", "of"]
-TEXTS = [None, "", "...", "one", " ".join(RANDOM.choice(WORDS) for _ in range(9000)), "a  b\n\n c \x1c d<|endoftext|>", "same text " * 30]
+TEXTS = [None, "", "...", "one", " ".join(RANDOM.choice(WORDS) for _ in range(9000)), "a  b\n\n c \x1c d<|endoftext|>", "same text " * 30, "a" + " " * 100_001 + "b"]
 TEXTS += [" ".join(RANDOM.choice(WORDS) for _ in range(RANDOM.randrange(60))) for _ in range(200)]
 ROWS = [(i, text, "mine", 1, "own") for i, text in enumerate(TEXTS)]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -29,9 +29,8 @@ def docs(spark):
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.BYTE_TOKENIZER), encoding="utf-8") as file:
-        return file.read()
+def ranks():
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def features(text, width):
@@ -146,10 +145,10 @@ def test_configurations_beat_the_longest_first_rule():
     assert len(filled(packing.plan(counts))[1]) <= 30_300
 
 
-def test_pieces_hold_all_tokens_of_their_documents(docs, vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary)
+def test_pieces_hold_all_tokens_of_their_documents(docs, ranks):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    pieces = packing.pack(docs, vocabulary, capacity=256).cache()
+    pieces = packing.pack(docs, ranks, capacity=256).cache()
     found = pieces.where("doc_id != 6").collect()
     joined = {}
     for r in sorted(found, key=lambda r: (r.doc_id, r.piece)):
@@ -164,4 +163,4 @@ def test_pieces_hold_all_tokens_of_their_documents(docs, vocabulary):
     assert max(map(len, places.values())) <= 4 * 256
     assert sum(map(len, places.values())) == sum(len(r.ids) for r in pieces.collect())
     assert all(places[r.sequence][4 * r.offset : 4 * (r.offset + r.length)] == r.ids for r in pieces.collect())
-    assert packing.pack(docs.limit(0), vocabulary).count() == 0
+    assert packing.pack(docs.limit(0), ranks).count() == 0
