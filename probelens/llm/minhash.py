@@ -181,10 +181,16 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
-) -> DataFrame:
-    """One document of each near-duplicate group, the one of smallest key, with all its columns."""
-    found = near_duplicates(docs, key=key, text=text, width=width, percent=percent)
-    dropped = found.where(F.col(key) != F.col("component")).select(F.col(key).alias("dropped")).distinct()
-    return docs.join(maybe_broadcast(dropped), docs[key] == F.col("dropped"), "left_anti")
+def drop_near_duplicates(docs: DataFrame, *, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each near-duplicate group, the first, with all its columns.
+
+    Rows are told apart by their place, not by a key, so keys may be null or repeat: of repeated
+    rows one stays, and different texts with the same key both do.
+    """
+    path = work_path(docs.sparkSession, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    texts = numbered.select("row", F.col("doc").getField(text).alias("text"))
+    found = near_duplicates(texts, key="row", text="text", width=width, percent=percent)
+    dropped = found.where(F.col("row") != F.col("component")).select("row")
+    return numbered.join(maybe_broadcast(dropped.checkpoint()), "row", "left_anti").select("doc.*")

@@ -61,11 +61,24 @@ class CountedText:
     def _beside(self, leaf: int, step: int) -> tuple[int, list[str]]:
         """The leaves before (-1) or after (1) one, up to the first with visible text, and their pieces."""
         pieces: list[str] = []
-        while 0 <= leaf + step < self.width and not any(map(str.strip, pieces)):
-            leaf += step
+        while not any(map(str.strip, pieces)) and (further := self._filled(leaf, step)) is not None:
+            leaf = further
             pieces = self.leaves[leaf] + pieces if step < 0 else pieces + self.leaves[leaf]
         return leaf, pieces
 
+    def _filled(self, leaf: int, step: int) -> int | None:
+        """The nearest leaf before (-1) or after (1) one that holds any text, found by the character sums."""
+        node = leaf + self.width
+        while node > 1:
+            if (node & 1) == (step < 0) and self.chars[node + step]:
+                node += step
+                while node < self.width:
+                    node = 2 * node + (step < 0)
+                    node ^= not self.chars[node]
+                return node - self.width
+            node >>= 1
+        return None
+
     def replace(self, start: int, end: int, new: str) -> None:
         """Put ``new`` in place of the characters from ``start`` up to ``end``."""
         size = int(self.chars[1])
@@ -73,7 +86,11 @@ class CountedText:
         end = min(max(end, start), size)
         first, begin = self._leaf(min(start, max(size - 1, 0)))
         last = self._leaf(max(start, end - 1))[0] if end > start and size else first
-        held = "".join(piece for leaf in self.leaves[first : last + 1] for piece in leaf)
+        stretch, leaf = list(self.leaves[first]), first
+        while leaf < last:
+            leaf = self._filled(leaf, 1)
+            stretch += self.leaves[leaf]
+        held = "".join(stretch)
         held = held[: start - begin] + new + held[end - begin :]
         self._cut_again(first, last, held)
 
@@ -98,9 +115,8 @@ class CountedText:
         pieces = pieces[len(lead) : len(pieces) - len(tail)]
         self.encoded += len(pieces)
         self._set(left, pieces)
-        for leaf in range(left + 1, right + 1):
-            if self.leaves[leaf]:
-                self._set(leaf, [])
+        while (leaf := self._filled(left, 1)) is not None and leaf <= right:
+            self._set(leaf, [])
 
     def _set(self, leaf: int, pieces: list[str]) -> None:
         self.leaves[leaf] = pieces
