@@ -6,15 +6,13 @@ Sensors print local wall-clock times without a zone, so every time column is a
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted capture-time text: date, a space or 'T', time, and an optional 1-6 digit fraction.
-CAPTURE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+CAPTURE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\z"
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: str | Column) -> Column:
@@ -42,19 +40,25 @@ def parse_capture_time(text: str | Column) -> Column:
     )
 
 
+def _seconds(start: Column, end: Column) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another; an interval, unlike a difference of clocks, has no zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return (_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts)) * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: str | Column) -> Column:
     """Inverse of :func:`epoch_micros`: a ``timestamp_ntz`` from epoch microseconds."""
-    return F.timestamp_add("MICROSECOND", _col(micros), F.lit(_EPOCH).cast("timestamp_ntz"))
+    seconds = (_col(micros).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds as a double, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return _seconds(_col(start), _col(end)).cast("double")
 
 
 def bucket_start(ts: str | Column, interval: str = "10 minutes") -> Column:
@@ -67,5 +71,6 @@ def bucket_start(ts: str | Column, interval: str = "10 minutes") -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    """The hour ``h`` with ``h <= ts < h + 1 hour``."""
-    return F.date_trunc("hour", _col(ts))
+    """The hour ``h`` with ``h <= ts < h + 1 hour``, without a zone like ``ts``."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelens.schema import CAPTURE_FIELDS, CSV_HEADER_NAMES, SCAN_SCHEMA
-from probelens.session import maybe_broadcast
+from probelens.session import checkpoint_root, maybe_broadcast
 
 # Field texts that read as missing values: the common spellings of a missing value in CSV exports.
 NULL_TOKENS = [
@@ -26,8 +26,8 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Most columns a capture file may have (parsing cost grows with this width).
-MAX_COLUMNS = 32
+# Columns read at first; files with more are read again with twice as many (parsing cost grows with this width).
+COLUMNS = 32
 
 # Most file splits whose offsets and headers (about 1 kB each) are broadcast; beyond
 # that the rows are joined with them by shuffle.
@@ -70,7 +70,7 @@ def _typed(text: DataFrame) -> DataFrame:
 
 
 def read_capture_csv(
-    spark: SparkSession, paths: Sequence[str], max_columns: int = MAX_COLUMNS, multi_line: bool = True
+    spark: SparkSession, paths: Sequence[str], columns: int = COLUMNS, multi_line: bool = True
 ) -> DataFrame:
     """Rows of the given capture files: capture_file, line_no and the capture columns.
 
@@ -87,7 +87,7 @@ def read_capture_csv(
     """
     if not paths:
         return spark.createDataFrame([], SCAN_SCHEMA)
-    positional = [f"_c{i}" for i in range(max_columns)]
+    positional = [f"_c{i}" for i in range(columns)]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in positional])
     options = {**CSV_OPTIONS, "multiLine": "true" if multi_line else "false"}
     raw = spark.read.options(**options).schema(schema).csv(list(paths)).select(
@@ -97,11 +97,14 @@ def read_capture_csv(
         F.monotonically_increasing_id().alias("_id"),
         F.array(*positional).alias("_cells"),
     )
+    checkpoint_root(spark)
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("_id").alias("_first_id"),
         F.min_by(F.col("_cells"), F.col("_id")).alias("_first_row"),
-    )
+    ).checkpoint()
+    if not splits.where((F.col("_block") == 0) & F.element_at("_first_row", -1).isNotNull()).isEmpty():
+        return read_capture_csv(spark, paths, 2 * columns, multi_line)
     in_file = Window.partitionBy("_path").orderBy("_block")
     splits = splits.withColumn(
         "_offset", F.coalesce(F.sum("_rows").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

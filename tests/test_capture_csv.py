@@ -57,6 +57,15 @@ def test_empty_folder_and_no_csv_give_empty_schema(spark, scratch):
     assert read_capture_csv(spark, []).schema == SCAN_SCHEMA
 
 
+def test_files_with_many_columns_keep_their_last_ones(spark, scratch):
+    extra = ";".join(f"x{i}" for i in range(70))
+    _write(scratch, "wide.csv", f"idx;{extra};src\n7;{extra};s1\n")  # made-up columns between the known ones
+    _write(scratch, "narrow.csv", "src;idx\ns2;8\n")
+    assert {(r.capture_file, r.idx, r.src) for r in read_capture_dir(spark, scratch).collect()} == {
+        ("wide.csv", 7, "s1"), ("narrow.csv", 8, "s2"),
+    }
+
+
 def test_union_by_name_aligns_columns(spark):
     a = spark.createDataFrame([("f", 1, "s1", 7)], "capture_file string, line_no long, src string, seq_num long")
     b = spark.createDataFrame([(2, "f", "s2")], "line_no long, capture_file string, src string")
