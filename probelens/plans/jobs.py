@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from probelens.functions import fingerprint_hash, fingerprint_key, parse_capture_time
 from probelens.models import features as feat
 from probelens.models import occupancy as occ
-from probelens.operators import approx, buckets, cleaning, devices, distribution, quality
+from probelens.operators import approx, buckets, cleaning, devices, distribution, quality, rooms
 from probelens.plans import etl, tables, training
+from probelens.plans import rooms as room_models
 from probelens.schema import TRAINING_FEATURES, TRAINING_LABEL
-from probelens.session import work_path
+from probelens.session import checkpoint_root, work_path
 from probelens.sources import csv_export
-from probelens.sources.tables import read_capture_files, read_excluded_macs, read_probe_frames
+from probelens.sources.tables import read_capture_files, read_excluded_macs, read_probe_frames, read_sensor_placements
 
 BUCKET_FEATURES = ["unique_devices", "total_requests", "avg_rssi", "std_rssi"]
 
@@ -408,3 +409,43 @@ def upsert_device_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_occupancy_profile(spark: SparkSession, folder: str) -> DataFrame:
     return buckets.hourly_occupancy_profile(occupancy_features(spark, folder))
+
+
+# Rooms.
+
+def sensor_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Which room each sensor stands in, and from when to when."""
+    return rooms.sensor_rooms(read_sensor_placements(spark, folder))
+
+
+def _room_features(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    rows = rooms.rows_in_rooms(
+        _fingerprinted(spark, folder), read_capture_files(spark, folder), read_sensor_placements(spark, folder)
+    )
+    return rooms.room_features(rows).checkpoint()
+
+
+def room_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the room estimates' model for these tables is stored."""
+    tables_read = (read_capture_files, read_excluded_macs, read_sensor_placements)
+    small = "-".join(training.content_checksum(read(spark, folder)) for read in tables_read)
+    return training.model_store_path(spark, read_probe_frames(spark, folder), f"rooms-{small}")
+
+
+def estimate_room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """People in each room every 10 minutes: counted, and estimated by a forest that is saved."""
+    return room_models.estimate_occupancy(_room_features(spark, folder), room_model_path(spark, folder))
+
+
+def select_occupancy_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of both models on later times than they learned from; the better one is saved."""
+    return room_models.compare_models(_room_features(spark, folder), work_path(spark, "chosen_room_model"))
+
+
+def forecast_room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """People in each room an hour ahead; the errors on later times are written beside the model."""
+    path = work_path(spark, "room_forecast")
+    forecast = room_models.forecast_occupancy(_room_features(spark, folder), f"{path}/model").checkpoint()
+    room_models.forecast_errors(forecast).write.parquet(f"{path}/errors")
+    return forecast

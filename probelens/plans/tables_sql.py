@@ -69,3 +69,7 @@ UPSERT_DEVICE_REGISTRY_SQL = f"""WITH {CLEAN_CTE}
 SELECT src, min(datetime) AS first_seen, max(datetime) AS last_seen, count(*) AS n_requests,
   count(DISTINCT CAST(datetime AS DATE)) AS n_days
 FROM clean WHERE src IS NOT NULL GROUP BY src"""
+
+STREAM_LATE_ROWS_SQL = f"""WITH {TIMED_CTE}
+SELECT capture_file, line_no, datetime, src, received_at, epoch_us(received_at - datetime) / 1e6 AS delay_seconds
+FROM valid WHERE received_at > datetime + INTERVAL 4 DAY"""

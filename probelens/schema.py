@@ -57,6 +57,15 @@ EXCLUDED_MACS_SCHEMA = T.StructType(
     ]
 )
 
+SENSOR_PLACEMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType(), True),
+        T.StructField("sensor", T.StringType(), True),
+        T.StructField("room", T.StringType(), True),
+        T.StructField("placed_at", T.TimestampNTZType(), True),
+    ]
+)
+
 PROBE_COLUMNS = [f.name for f in PROBE_SCHEMA.fields]
 SCAN_COLUMNS = [f.name for f in SCAN_SCHEMA.fields]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelens.schema import CAPTURE_FILES_SCHEMA, EXCLUDED_MACS_SCHEMA, PROBE_SCHEMA
+from probelens.schema import CAPTURE_FILES_SCHEMA, EXCLUDED_MACS_SCHEMA, PROBE_SCHEMA, SENSOR_PLACEMENTS_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,3 +28,8 @@ def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_excluded_macs(spark: SparkSession, folder: str) -> DataFrame:
     """``excluded_macs``: sender addresses of site computers to leave out."""
     return spark.read.schema(EXCLUDED_MACS_SCHEMA).parquet(table_path(folder, "excluded_macs"))
+
+
+def read_sensor_placements(spark: SparkSession, folder: str) -> DataFrame:
+    """``sensor_placements``: the log of where sensors were put up and taken down."""
+    return spark.read.schema(SENSOR_PLACEMENTS_SCHEMA).parquet(table_path(folder, "sensor_placements"))
