@@ -28,6 +28,12 @@ class MissingColumnsError(ValueError):
     """Raised when model input lacks feature or label columns; names every absent one."""
 
 
+def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
+    absent = [c for c in columns if c not in df.columns]
+    if absent:
+        raise MissingColumnsError(f"the model input has no column named {', '.join(absent)}")
+
+
 def select_features(
     df: DataFrame,
     features: Sequence[str] = TRAINING_FEATURES,
@@ -35,9 +41,7 @@ def select_features(
     keep: Sequence[str] = ("capture_file", "line_no"),
 ) -> DataFrame:
     """``keep`` columns, then the features and the label as doubles (values unchanged)."""
-    missing = [c for c in [*features, label] if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"Missing columns in dataset: {missing}")
+    require_columns(df, [*features, label])
     return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in [*features, label]])
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.models.features import PopulationScaler
+from probelens.models.forest import Forest
 from probelens.session import checkpoint_root
 
 N_TREES = 100
@@ -116,8 +117,7 @@ def metrics(scored: DataFrame, label: str, by: Sequence[str] = (), prediction: s
     )
 
 
-def feature_importance(spark: SparkSession, forest: RandomForestRegressionModel, features: Sequence[str]) -> DataFrame:
+def feature_importance(spark: SparkSession, forest: Forest, features: Sequence[str]) -> DataFrame:
     """The forest's impurity importances (normalised per tree, averaged), in feature order."""
-    values = forest.featureImportances.toArray()
-    rows = [(f, i + 1, float(values[i])) for i, f in enumerate(features)]
+    rows = [(f, i + 1, value) for i, (f, value) in enumerate(zip(features, forest.importances(), strict=True))]
     return spark.createDataFrame(rows, "feature string, position int, importance double")

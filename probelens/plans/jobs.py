@@ -360,8 +360,9 @@ def sink_model(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     frames = read_probe_frames(spark, folder)
     path = training.model_store_path(spark, frames, "occupancy")
-    training.models_for(spark, frames, path)
-    return training.score(training.load_models(path), frames)
+    if not training.is_stored(spark, path):
+        training.models_for(spark, frames, path)
+    return training.score(training.load_models(spark, path), frames)
 
 
 def train_on_bucket_features(spark: SparkSession, folder: str) -> DataFrame:

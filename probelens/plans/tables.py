@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelens.operators import cleaning
-from probelens.session import path_exists
+from probelens.session import path_exists, work_path
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -32,6 +32,18 @@ def capture_day(capture_file: str = "capture_file") -> F.Column:
     return F.regexp_extract(F.col(capture_file), r"_(\d{8})_", 1)
 
 
+def by_day(dated: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``dated`` stored with one partition for each value of ``_day``, and these values in order.
+
+    The rows are read once; each daily step then reads only the files of its own day.
+    """
+    spark = dated.sparkSession
+    path = work_path(spark, "days")
+    dated.write.partitionBy("_day").parquet(path)
+    staged = spark.read.schema(dated.schema).parquet(path)
+    return staged, sorted(r[0] for r in staged.select("_day").distinct().collect())
+
+
 def merge_capture_day(
     spark: SparkSession,
     batch: DataFrame,
@@ -78,12 +90,11 @@ def merge_cleaned_probes(
     spark: SparkSession, frames: DataFrame, excluded: DataFrame, table_path: str, keys_path: str
 ) -> DataFrame:
     """Merge every capture day of ``frames`` in ascending day order; return the table."""
-    dated = frames.withColumn("_day", capture_day())
-    days = sorted(r[0] for r in dated.select("_day").distinct().collect())
+    staged, days = by_day(frames.withColumn("_day", capture_day()))
     listed = cleaning.exclusion_list(excluded)
     macs = excluded if listed is None else listed
     for day in days:
-        batch = dated.where(F.col("_day") == day).drop("_day")
+        batch = staged.where(F.col("_day") == day).drop("_day")
         merge_capture_day(spark, batch, day, table_path, keys_path, macs)
     return merged_table(spark, table_path)
 
@@ -114,9 +125,7 @@ def device_registry(spark: SparkSession, daily_path: str) -> DataFrame:
 
 def upsert_device_registry(spark: SparkSession, clean: DataFrame, daily_path: str) -> DataFrame:
     """Merge the cleaned rows into the registry one calendar day at a time."""
-    dated = clean.withColumn("_day", F.date_format(F.to_date("datetime"), "yyyy-MM-dd"))
-    stored = dated.checkpoint()
-    days = sorted(r[0] for r in stored.select("_day").distinct().collect())
+    staged, days = by_day(clean.select("src", "datetime", F.date_format("datetime", "yyyy-MM-dd").alias("_day")))
     for day in days:
-        merge_registry_day(stored.where(F.col("_day") == day), day, daily_path)
+        merge_registry_day(staged.where(F.col("_day") == day), day, daily_path)
     return device_registry(spark, daily_path)

@@ -2,8 +2,8 @@
 
 ``train_occupancy`` prepares five features (NULL/NaN -> 0), standardises them over all
 rows, splits rows 80/20 with a seeded exact split, fits least squares and a 100-tree
-forest on the train rows, evaluates both on both splits, and saves the scaler with the
-forest as one ``PipelineModel``. The linear model is not saved.
+forest on the train rows, evaluates both on both splits, and saves the scaler and the
+forest side by side. The linear model is not saved.
 
 Fitted models are kept in a model store folder keyed by a checksum of the training
 rows' content, so jobs that score with "the model trained on this table" load it
@@ -16,14 +16,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.models import features as feat
 from probelens.models import occupancy as occ
+from probelens.models.forest import Forest
 from probelens.schema import TRAINING_FEATURES, TRAINING_LABEL
-from probelens.session import checkpoint_root, path_exists
+from probelens.session import checkpoint_root, path_exists, work_path
 
 FRAME_KEY = ("capture_file", "line_no")
 
@@ -34,7 +35,7 @@ class TrainedModels:
 
     scaler: PipelineModel
     linear: LinearRegressionModel
-    forest: RandomForestRegressionModel
+    forest: Forest
     scaled: DataFrame
     features: list[str]
     label: str
@@ -71,7 +72,7 @@ def fit_models(
     scaled = scaler.transform(split).checkpoint()
     train = scaled.where(F.col("split") == "train")
     linear = occ.fit_linear(train, label)
-    forest = occ.fit_forest(train, label, max_depth=max_depth, max_bins=max_bins)
+    forest = Forest.grow(occ.random_forest(label, max_depth, max_bins, seed), train, work_path(train.sparkSession, "forest"))
     return TrainedModels(scaler, linear, forest, scaled, list(features), label)
 
 
@@ -90,28 +91,30 @@ def evaluate(models: TrainedModels) -> DataFrame:
     )
 
 
-def scoring_pipeline(models: TrainedModels) -> PipelineModel:
-    """Scaler stages followed by the forest: what is saved and later loaded for scoring."""
-    return PipelineModel(stages=[*models.scaler.stages, models.forest])
+@dataclass
+class SavedModels:
+    """What is saved and later loaded for scoring: the scaler stages and the forest."""
+
+    scaler: PipelineModel
+    forest: Forest
 
 
 def save_models(models: TrainedModels, path: str) -> None:
     """Save the scaler and forest to ``path``, replacing what is there."""
-    scoring_pipeline(models).write().overwrite().save(path)
+    models.forest.save(models.scaled.sparkSession, f"{path}/forest")
+    models.scaler.write().overwrite().save(f"{path}/scaler")
 
 
-def load_models(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_models(spark: SparkSession, path: str) -> SavedModels:
+    return SavedModels(PipelineModel.load(f"{path}/scaler"), Forest(spark, f"{path}/forest"))
 
 
-def score(pipeline: PipelineModel, df: DataFrame, features: Sequence[str] = TRAINING_FEATURES,
+def score(models: SavedModels | TrainedModels, df: DataFrame, features: Sequence[str] = TRAINING_FEATURES,
           key: Sequence[str] = FRAME_KEY) -> DataFrame:
-    """Prepare ``df`` as for training (NULL/NaN -> 0) and score it with a saved pipeline."""
-    missing = [c for c in features if c not in df.columns]
-    if missing:
-        raise feat.MissingColumnsError(f"Missing columns in dataset: {missing}")
+    """Prepare ``df`` as for training (NULL/NaN -> 0) and score it with fitted or saved models."""
+    feat.require_columns(df, features)
     prepared = df.select(*key, *[feat.zero_if_missing(F.col(c).cast("double")).alias(c) for c in features])
-    return pipeline.transform(prepared).select(*key, "prediction")
+    return models.forest.transform(models.scaler.transform(prepared)).select(*key, "prediction")
 
 
 def content_checksum(df: DataFrame) -> str:
@@ -126,6 +129,11 @@ def model_store_path(spark: SparkSession, df: DataFrame, tag: str) -> str:
     return f"{checkpoint_root(spark)}/probelens/model-store/{tag}-{content_checksum(df)}"
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether whole models were saved at ``path`` (the scaler is saved last)."""
+    return path_exists(spark, f"{path}/scaler/metadata")
+
+
 def models_for(spark: SparkSession, frames: DataFrame, path: str) -> TrainedModels:
     """Models trained on ``frames``: loaded from ``path`` when stored there, else fitted and saved.
 
@@ -133,17 +141,15 @@ def models_for(spark: SparkSession, frames: DataFrame, path: str) -> TrainedMode
     deterministic); only the cheap linear model is refitted.
     """
     prepared = prepare_rows(frames)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not is_stored(spark, path):
         models = fit_models(prepared)
         save_models(models, path)
         return models
-    pipeline = load_models(path)
-    scaler = PipelineModel(stages=pipeline.stages[:-1])
-    forest = pipeline.stages[-1]
+    stored = load_models(spark, path)
     split = feat.train_test_split(prepared)
-    scaled = scaler.transform(split).checkpoint()
+    scaled = stored.scaler.transform(split).checkpoint()
     linear = occ.fit_linear(scaled.where(F.col("split") == "train"), TRAINING_LABEL)
-    return TrainedModels(scaler, linear, forest, scaled, list(TRAINING_FEATURES), TRAINING_LABEL)
+    return TrainedModels(stored.scaler, linear, stored.forest, scaled, list(TRAINING_FEATURES), TRAINING_LABEL)
 
 
 def save_and_reload(models: TrainedModels, frames: DataFrame, path: str, key: Sequence[str] = FRAME_KEY) -> DataFrame:
@@ -152,10 +158,9 @@ def save_and_reload(models: TrainedModels, frames: DataFrame, path: str, key: Se
     Returns key columns with ``before`` (fitted model) and ``after`` (reloaded model).
     """
     save_models(models, path)
-    fitted = scoring_pipeline(models)
-    reloaded = load_models(path)
+    reloaded = load_models(models.scaled.sparkSession, path)
     keyed = frames.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    before = score(fitted, keyed, key=[*key, "_row"]).withColumnRenamed("prediction", "before")
+    before = score(models, keyed, key=[*key, "_row"]).withColumnRenamed("prediction", "before")
     after = score(reloaded, keyed, key=["_row"]).withColumnRenamed("prediction", "after")
     return before.join(after, "_row").select(*key, "before", "after")
 

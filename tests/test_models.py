@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probelens.models import features as feat
+from probelens.models import forest
 from probelens.models import occupancy as occ
 from probelens.plans import training
 
@@ -116,6 +117,20 @@ def test_forest_laws_and_reload(spark, synthetic, scratch):
     assert compared.count() == synthetic.count()
 
 
+def test_forest_grown_in_batches_keeps_its_trees(spark, synthetic, scratch, monkeypatch):
+    rows = occ.fit_scaler(training.prepare_rows(synthetic), feat_list()).transform(training.prepare_rows(synthetic)).checkpoint()
+    monkeypatch.setattr(forest, "NODES_AT_ONCE", 2 * 400 * 30)
+    grown = forest.Forest.grow(occ.random_forest("occupancy", max_depth=6), rows, f"{scratch}/forest")
+    batches = list(grown.batches())
+    assert [b.getNumTrees for b in batches] == [25] * 4
+    trees = {t.toDebugString for b in batches for t in b.trees}
+    assert len(trees) == 100
+    found = {r.line_no: (r.features, r.prediction) for r in grown.transform(rows).collect()}
+    for features, prediction in list(found.values())[:20]:
+        assert math.isclose(prediction, sum(t.predict(features) for b in batches for t in b.trees) / 100, rel_tol=1e-12)
+    assert math.isclose(sum(grown.importances()), 1.0, rel_tol=1e-9)
+
+
 def test_model_store_reuses_saved_forest(spark, synthetic, scratch):
     path = os.path.join(scratch, "store")
     fitted = training.models_for(spark, synthetic, path)
@@ -123,7 +138,7 @@ def test_model_store_reuses_saved_forest(spark, synthetic, scratch):
     a = {(r.capture_file, r.line_no): r.prediction for r in fitted.forest.transform(fitted.scaled).collect()}
     b = {(r.capture_file, r.line_no): r.prediction for r in loaded.forest.transform(loaded.scaled).collect()}
     assert a == b
-    scored = training.score(training.load_models(path), synthetic)
+    scored = training.score(training.load_models(spark, path), synthetic)
     assert scored.count() == synthetic.count()
     lo, hi = fitted.scaled.where("split = 'train'").agg(F.min("occupancy"), F.max("occupancy")).first()
     assert scored.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
