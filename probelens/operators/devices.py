@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from probelens.functions import bucket_start
 from probelens.functions.timestamps import seconds_between
-from probelens.session import checkpoint_root
+from probelens.session import checkpoint_root, maybe_broadcast
 
 SESSION_GAP = "10 minutes"
 SESSION_GAP_SECONDS = 600.0
@@ -95,40 +95,33 @@ def top_devices(clean: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "day_rank", "src", "n_requests")
 
 
-def device_identity_components(fingerprinted: DataFrame, max_rounds: int = 64) -> DataFrame:
+def device_identity_components(fingerprinted: DataFrame) -> DataFrame:
     """Connected components of the sender-fingerprint graph, labelled by the smallest sender.
 
-    Iterative minimum-label propagation on the distinct (src, fingerprint) edge table:
-    each round hands every fingerprint the smallest label of its senders and every
-    sender the smallest label of its fingerprints, then shortcuts label chains
-    (a sender takes the label of its label). Each round's labels are checkpointed to
-    the shared checkpoint folder, so the lineage stays one round deep and a lost
-    executor costs at most one round. Stops when no label changes.
+    A fingerprint stands for its smallest sender: the others are linked to that one, and it alone
+    counts the fingerprint. So a fingerprint that only one sender used makes no link at all, which
+    is nearly every one of a busy sender. Labels then spread over the links between senders: each
+    round gives a sender the smallest label beside it and the label of its label, until none
+    changes. Every round is checkpointed, so a lost executor costs at most one round.
     """
     checkpoint_root(fingerprinted.sparkSession)
-    edges = fingerprinted.where(F.col("src").isNotNull()).select("src", "fingerprint").distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("src").distinct().withColumn("label", F.col("src")).checkpoint()
-    for _ in range(max_rounds):
-        fp_label = edges.join(labels, "src").groupBy("fingerprint").agg(F.min("label").alias("fp_label"))
-        via_fp = edges.join(fp_label, "fingerprint").groupBy("src").agg(F.min("fp_label").alias("cand"))
-        merged = labels.join(via_fp, "src", "left").select(
-            "src", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
-        )
-        hop = merged.select(F.col("src").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = merged.join(hop, "label", "left").select(
-            "src", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
-        )
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), "src").select(
-            "src", "label", (F.col("label") != F.col("old")).alias("_changed")
-        ).checkpoint()
-        labels = compared.select("src", "label")
-        if compared.where(F.col("_changed")).limit(1).count() == 0:
+    edges = fingerprinted.where(F.col("src").isNotNull()).select("src", "fingerprint").distinct().checkpoint()
+    used = edges.groupBy("fingerprint").agg(F.min("src").alias("least"), F.count("*").alias("n")).checkpoint()
+    counted = used.groupBy(F.col("least").alias("src")).agg(F.count("*").alias("n_own"))
+    links = edges.join(maybe_broadcast(used.where("n > 1").drop("n")), "fingerprint").where("src != least")
+    links = links.select("src", F.col("least").alias("beside")).distinct()
+    links = links.union(links.select("beside", "src")).checkpoint()
+
+    labels = edges.select("src", F.col("src").alias("label")).distinct().checkpoint()
+    while True:
+        near = links.join(labels.select(F.col("src").alias("beside"), "label"), "beside").groupBy("src").agg(F.min("label").alias("near"))
+        spread = labels.join(near, "src", "left").select("src", F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        further = spread.select(F.col("src").alias("label"), F.col("label").alias("further"))
+        spread = spread.join(further, "label").select("src", F.col("further").alias("label"), "old").checkpoint()
+        labels = spread.drop("old")
+        if spread.where("label != old").isEmpty():
             break
-    else:
-        raise RuntimeError(f"device components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_srcs"))
-    fps = edges.join(labels, "src").groupBy("label").agg(F.count_distinct("fingerprint").alias("n_fingerprints"))
-    return labels.join(sizes, "label").join(fps, "label").select(
-        "src", F.col("label").alias("component"), "n_srcs", "n_fingerprints"
+    sizes = labels.join(counted, "src", "left").groupBy("label").agg(
+        F.count("*").alias("n_srcs"), F.coalesce(F.sum("n_own"), F.lit(0)).alias("n_fingerprints")
     )
+    return labels.join(sizes, "label").select("src", F.col("label").alias("component"), "n_srcs", "n_fingerprints")

@@ -122,3 +122,10 @@ def test_approx_quantiles_and_daily_counts_within_bounds(spark, sf001):
     for r in approx.approx_daily_unique_devices(jobs._fingerprinted(spark, sf001)).collect():
         assert abs(r.approx_fingerprints - exact[r.day].n_fingerprints) <= 0.06 * exact[r.day].n_fingerprints
         assert abs(r.approx_srcs - exact[r.day].n_srcs) <= 0.06 * exact[r.day].n_srcs
+
+
+def test_components_of_a_long_chain_and_a_busy_sender(spark):
+    chain = [(f"c{i:03}", f"f{j}") for i in range(90) for j in (i, i + 1)]
+    busy = [("busy", f"own{i}") for i in range(3000)] + [(f"n{i}", "own7") for i in range(300)]
+    found = {tuple(r)[1:] for r in devices.device_identity_components(_rows(spark, [(s, T0, f) for s, f in chain + busy])).collect()}
+    assert found == {("c000", 90, 91), ("busy", 301, 3000)}
