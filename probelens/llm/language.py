@@ -4,6 +4,7 @@ A word seen in training counts with its log frequency in each language. Any othe
 scored by its known n-grams of four characters, or if it has none by those of three, two or
 one. The language with the highest sum over all words of the whole text wins.
 
+Texts are judged by themselves, repeated rows alike, and a tie goes to the first language by name.
 Null texts and texts without a letter are ``und`` with score 0. Training rows without text or
 language are not used. Without any training row every text is ``und``.
 """
@@ -27,15 +28,16 @@ TRAINING_TEXTS, LEAST_COUNT = 10_000, 2
 
 _LETTER = regex.compile(r"\p{L}")
 _SIZES = (4, 3, 2, 1)
+# The lower case of each character by itself, where it is one character; no capital letters come after these.
+_LOWER_CASE = np.array([ord(low) if len(low := chr(i).lower()) == 1 else i for i in range(0x1F000)], np.uint32)
 
 
 class Grams:
     """Character n-grams of a slice's words, hashed."""
 
     def __init__(self, part: Slice, starts: np.ndarray, ends: np.ndarray) -> None:
-        self.points = np.frombuffer(part.data.tobytes().decode().lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
-        if len(self.points) != np.count_nonzero((part.data & 0xC0) != 0x80):  # lower case is longer for a few letters
-            self.points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+        points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        self.points = np.where(points < len(_LOWER_CASE), _LOWER_CASE[np.minimum(points, len(_LOWER_CASE) - 1)], points).astype(np.uint64)
         at = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])
         self.starts, self.ends = at[starts], at[ends]
 
