@@ -60,9 +60,12 @@ def fit_models(
     seed: int = feat.SEED,
     max_depth: int = occ.MAX_DEPTH,
     max_bins: int = occ.MAX_BINS,
+    model_path: str | None = None,
 ) -> TrainedModels:
     """Split, scale (over all rows), and fit both models on the train rows.
 
+    The forest is kept where ``save_models`` puts it under ``model_path``, else in a work folder.
+
     The scaled rows are checkpointed once to the shared checkpoint folder: both fits
     and the evaluation read them, and the lineage back to the raw scan is cut.
     """
@@ -72,7 +75,8 @@ def fit_models(
     scaled = scaler.transform(split).checkpoint()
     train = scaled.where(F.col("split") == "train")
     linear = occ.fit_linear(train, label)
-    forest = Forest.grow(occ.random_forest(label, max_depth, max_bins, seed), train, work_path(train.sparkSession, "forest"))
+    forest_path = _forest_path(model_path or work_path(train.sparkSession, "models"))
+    forest = Forest.grow(occ.random_forest(label, max_depth, max_bins, seed), train, forest_path)
     return TrainedModels(scaler, linear, forest, scaled, list(features), label)
 
 
@@ -99,14 +103,19 @@ class SavedModels:
     forest: Forest
 
 
+def _forest_path(path: str) -> str:
+    return f"{path}/forest"
+
+
 def save_models(models: TrainedModels, path: str) -> None:
     """Save the scaler and forest to ``path``, replacing what is there."""
-    models.forest.save(models.scaled.sparkSession, f"{path}/forest")
+    if models.forest.path != _forest_path(path):
+        models.forest.save(models.scaled.sparkSession, _forest_path(path))
     models.scaler.write().overwrite().save(f"{path}/scaler")
 
 
 def load_models(spark: SparkSession, path: str) -> SavedModels:
-    return SavedModels(PipelineModel.load(f"{path}/scaler"), Forest(spark, f"{path}/forest"))
+    return SavedModels(PipelineModel.load(f"{path}/scaler"), Forest(spark, _forest_path(path)))
 
 
 def score(models: SavedModels | TrainedModels, df: DataFrame, features: Sequence[str] = TRAINING_FEATURES,
@@ -142,7 +151,7 @@ def models_for(spark: SparkSession, frames: DataFrame, path: str) -> TrainedMode
     """
     prepared = prepare_rows(frames)
     if not is_stored(spark, path):
-        models = fit_models(prepared)
+        models = fit_models(prepared, model_path=path)
         save_models(models, path)
         return models
     stored = load_models(spark, path)
@@ -188,7 +197,7 @@ def train_occupancy(
     model (``<model_path>_evaluation``, ``<model_path>_importances``).
     """
     prepared = prepare_rows(frames, features, label, key)
-    models = fit_models(prepared, features, label, max_depth=max_depth)
+    models = fit_models(prepared, features, label, max_depth=max_depth, model_path=model_path)
     save_models(models, model_path)
     evaluation = evaluate(models)
     importances = occ.feature_importance(spark, models.forest, features)
