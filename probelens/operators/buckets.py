@@ -162,19 +162,18 @@ def label_coverage_daily(clean: DataFrame, interval: str = DEFAULT_INTERVAL) ->
     return daily.withColumn("share", F.col("n_labelled") / F.col("n_buckets"))
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation within each group; NULL below two rows or if ``x`` or ``y`` never varies."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.corr(F.col(x).cast("double"), F.col(y))
+    return F.when(varies & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def occupancy_device_correlation(features: DataFrame) -> DataFrame:
-    """Per day of the feature table: labelled buckets and the Pearson correlation of
-    unique_devices with occupancy (NULL below two buckets or with zero variance)."""
-    x, y = F.col("unique_devices").cast("double"), F.col("occupancy")
-    daily = features.groupBy(F.to_date("datetime").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_buckets"),
-        F.corr(x, y).alias("_r"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
+    """Per day of the feature table: labelled buckets and the correlation of unique_devices with occupancy."""
+    return features.groupBy(F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_buckets"), correlation("unique_devices", "occupancy").alias("corr")
     )
-    defined = (F.col("n_buckets") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan(F.col("_r"))
-    corr = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))))
-    return daily.select("day", "n_buckets", corr.alias("corr"))
 
 
 def daily_unique_devices(fingerprinted: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the distribution, device and quality reports return."""
 
-from probelens.operators.cleaning_sql import CLEAN_CTE, PARSED_TIME_SQL, TIMED_CTE
+from probelens.operators.cleaning_sql import CLEAN_CTE, PARSED_TIME_SQL, TIMED_CTE, WHITESPACE_SQL
+from probelens.schema import FINGERPRINT_FIELDS
 
 RSSI_HISTOGRAM_SQL = f"""WITH {CLEAN_CTE}, st AS (
   SELECT CASE WHEN min(rssi) = max(rssi) THEN min(rssi) - 0.5 ELSE min(rssi) END AS lo,
@@ -123,3 +124,43 @@ _PROFILE_COLUMNS = [
 ]
 
 PROBE_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_part(n, d) for n, d in _PROFILE_COLUMNS)
+
+_CHOSEN_KEY = ", ".join(
+    f"CASE WHEN choice & {1 << i} > 0 THEN trim(CAST({field} AS VARCHAR), {WHITESPACE_SQL}) END" for i, field in enumerate(FINGERPRINT_FIELDS)
+)
+_CHOSEN_NAMES = ", ".join(f"CASE WHEN choice & {1 << i} > 0 THEN '{field}' END" for i, field in enumerate(FINGERPRINT_FIELDS))
+
+CHOOSE_FINGERPRINT_FIELDS_SQL = f"""WITH {CLEAN_CTE}, choices AS (
+  SELECT choice, concat_ws(',', {_CHOSEN_NAMES}) AS fields, CAST(bit_count(choice) AS INTEGER) AS n_fields
+  FROM range(1, 128) AS r(choice)
+), people AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, datetime) AS bucket, avg(occupancy) AS people
+  FROM clean GROUP BY 1 HAVING isfinite(avg(occupancy))
+), devices AS (
+  SELECT choice, bucket, people, count(DISTINCT concat_ws('_', {_CHOSEN_KEY})) AS devices
+  FROM clean JOIN people ON bucket = time_bucket(INTERVAL 10 MINUTE, datetime), choices GROUP BY ALL
+), measured AS (
+  SELECT choice, count(*) AS n_buckets, avg(devices) AS avg_devices,
+    CASE WHEN min(devices) < max(devices) AND min(people) < max(people) THEN corr(devices, people) END AS corr
+  FROM devices GROUP BY 1
+)
+SELECT fields, n_fields, coalesce(n_buckets, 0) AS n_buckets, avg_devices, corr,
+  corr IS NOT NULL AND row_number() OVER (ORDER BY round(corr, 6) DESC NULLS LAST, n_fields, fields) = 1 AS chosen
+FROM choices LEFT JOIN measured USING (choice)"""
+
+SUGGEST_EXCLUSIONS_SQL = f"""WITH {CLEAN_CTE}, heard AS (
+  SELECT src, sensor, time_bucket(INTERVAL 10 MINUTE, datetime) AS period, occupancy
+  FROM clean JOIN capture_files USING (capture_file)
+), periods AS (
+  SELECT sensor, period, avg(occupancy) = 0 AS is_empty FROM heard GROUP BY 1, 2
+  HAVING avg(occupancy) >= 0 AND isfinite(avg(occupancy))
+), counts AS (
+  SELECT s.src, count(*) FILTER (WHERE is_empty) AS n_empty, count(*) FILTER (WHERE NOT is_empty) AS n_occupied,
+    count(*) FILTER (WHERE is_empty AND h.src IS NOT NULL) AS heard_empty,
+    count(*) FILTER (WHERE NOT is_empty AND h.src IS NOT NULL) AS heard_occupied
+  FROM (SELECT DISTINCT src, sensor FROM heard WHERE src IS NOT NULL) s
+  LEFT JOIN periods p ON p.sensor = s.sensor
+  LEFT JOIN (SELECT DISTINCT src, sensor, period FROM heard) h ON h.src = s.src AND h.sensor = s.sensor AND h.period = p.period
+  GROUP BY 1
+)
+SELECT *, heard_empty >= 10 AND 2 * heard_empty * n_occupied >= heard_occupied * n_empty AS suggested FROM counts"""

@@ -8,13 +8,17 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.functions import fingerprint_hash, fingerprint_key, parse_capture_time
 from probelens.models import features as feat
 from probelens.models import occupancy as occ
-from probelens.operators import approx, buckets, cleaning, devices, distribution, quality, rooms
+from probelens.operators import (
+    approx, buckets, cleaning, devices, distribution, exclusions, fingerprint_choice, pseudonyms, quality, rooms,
+)
 from probelens.plans import etl, tables, training
 from probelens.plans import rooms as room_models
 from probelens.schema import TRAINING_FEATURES, TRAINING_LABEL
@@ -222,6 +226,16 @@ def device_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     return devices.device_identity_components(_fingerprinted(spark, folder))
 
 
+def choose_fingerprint_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each choice of frame fields counts people, and the best one."""
+    return fingerprint_choice.choose_fingerprint_fields(_clean(spark, folder))
+
+
+def suggest_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders heard about as often in empty rooms as in occupied ones."""
+    return exclusions.suggest_exclusions(_clean(spark, folder), read_capture_files(spark, folder))
+
+
 # Quality reports.
 
 def probe_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,6 +408,18 @@ def quarantine_rejected_probes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_anonymous_probes(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Write the cleaned rows with daily pseudonyms for senders, and return the written table.
+
+    Pass the same ``secret`` again to publish further portions with the same pseudonyms. Without one, a
+    random secret is drawn and forgotten, so that nobody can ever undo the pseudonyms.
+    """
+    path = work_path(spark, "anonymous_probes")
+    drawn = secrets.token_bytes(32) if secret is None else secret
+    pseudonyms.anonymous_probes(_clean(spark, folder), drawn).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_daily_partitions(_fingerprinted(spark, folder), work_path(spark, "daily_partitions"))
 

@@ -9,7 +9,8 @@ from tests.test_query_sql import CASES
 
 ODD_CASES = ["clean_probes", "dedup_keep_first", "occupancy_features", "cleaning_funnel", "quarantine_rejected_probes",
              "hourly_device_activity", "rssi_histogram", "device_sessions", "probe_quality_profile",
-             "capture_file_summary", "duplicate_keys_report", "train_test_split", "merge_cleaned_probes"]
+             "capture_file_summary", "duplicate_keys_report", "train_test_split", "merge_cleaned_probes",
+             "choose_fingerprint_fields", "suggest_exclusions", "occupancy_device_correlation"]
 
 
 @pytest.fixture(scope="module")

@@ -48,6 +48,8 @@ CASES = {
     "device_sessions": (jobs.device_sessions, reports_sql.DEVICE_SESSIONS_SQL),
     "daily_dwell_summary": (jobs.daily_dwell_summary, reports_sql.DAILY_DWELL_SUMMARY_SQL),
     "top_devices": (jobs.top_devices, reports_sql.TOP_DEVICES_SQL),
+    "choose_fingerprint_fields": (jobs.choose_fingerprint_fields, reports_sql.CHOOSE_FINGERPRINT_FIELDS_SQL),
+    "suggest_exclusions": (jobs.suggest_exclusions, reports_sql.SUGGEST_EXCLUSIONS_SQL),
     "probe_quality_profile": (jobs.probe_quality_profile, reports_sql.PROBE_QUALITY_PROFILE_SQL),
     "capture_file_summary": (jobs.capture_file_summary, reports_sql.CAPTURE_FILE_SUMMARY_SQL),
     "duplicate_keys_report": (jobs.duplicate_keys_report, reports_sql.DUPLICATE_KEYS_REPORT_SQL),
