@@ -53,8 +53,8 @@ def choose_fingerprint_fields(
     smaller text. Repeated rows change no device count; without rows every choice has 0 periods.
 
     Rows are stored once with shortened fields. Each is then counted under every choice by a number of
-    8 bytes, so what is shuffled for a row is about as large as the frame itself, and the counts of a busy
-    period are spread over many tasks.
+    8 bytes, which spreads the counts of a busy period over many tasks. With seven fields that shuffles
+    up to 127 short rows, or about 1.7 kB, for each row.
     """
     spark = clean.sparkSession
     checkpoint_root(spark)
