@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelens.llm.trigrams import trigram_query
-from probelens.session import maybe_broadcast
+from probelens.session import maybe_broadcast, work_path
 
 
 class Rule(NamedTuple):
@@ -112,7 +112,9 @@ def _spans(rule: Rule, order: int) -> Column:
 
 def _searched(docs: DataFrame, rules: list[Rule], key: str, text: str) -> DataFrame:
     """Columns ``own`` (all of ``docs`` but its text), ``text`` and ``spans``."""
-    found = candidates(docs, rules, key=key, text=text)
+    path = work_path(docs.sparkSession, "secret_candidates")
+    candidates(docs, rules, key=key, text=text).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     own = F.struct(*[docs[c] for c in docs.columns if c != text]).alias("own")
     rows = docs.select(own, docs[text].cast("string").alias("text")).join(
         maybe_broadcast(found), F.col(f"own.`{key}`") == F.col("candidate"), "left"
