@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from probelens.session import checkpoint_root
 
+# At most this many nodes are busy: those with over one in MOST_BUSY of all links, and FEW at least.
+MOST_BUSY, FEW = 100_000, 1000
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("b", "a"))
 
 
 def _to_least(links: DataFrame) -> DataFrame:
-    """Each ``a`` with the smallest node among itself and its partners ``b``."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    """Each ``a`` with the smallest node among itself and its partners ``b``, and how many these are."""
+    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
+
+
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """``links``, of which there are ``total``, with the ``least`` node beside each ``a``.
+
+    The links of a busy node stay where they are and get its least node by a broadcast, which the
+    number of busy nodes bounds. So no task collects all links of a node.
+    """
+    least, limit = _to_least(links), max(FEW, total // MOST_BUSY)
+    busy = F.broadcast(least.where(F.col("n") > limit).drop("n"))
+    others = least.where(F.col("n") <= limit).drop("n")
+    return links.join(busy, "a").union(links.join(busy, "a", "left_anti").join(others, "a"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,8 +51,7 @@ def components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = _both_ways(stars)
-        down = both.join(_to_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        down = _with_least(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         down = down.distinct()
-        least = _to_least(down)
-        moved = down.join(least, "a").where("b != least").select("b", "least")
-        stars = moved.union(least).toDF("a", "b").distinct().checkpoint()
+        moved = _with_least(down, state[0]).where("b != least").select("b", "least")
+        stars = moved.union(_to_least(down).drop("n")).toDF("a", "b").distinct().checkpoint()

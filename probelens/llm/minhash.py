@@ -6,7 +6,10 @@ are kept, so half as many permutations fill a signature. Sets that agree in all
 band are candidates; each joins the smallest of its band, which needs one row per document and
 band, never one per pair. The candidates connected in this way form a group, and inside a
 group the sets themselves are compared in bounded blocks, which return only the links of a
-spanning tree. So large groups of edited copies cost no pair rows and lose no link.
+spanning tree. A group of one block is then done. In a larger one, documents also meet
+candidates of other blocks, but only those that no link has joined with them so far. So large
+groups of edited copies cost no pair rows and lose no link, and candidates that merely form
+long chains do not all meet each other.
 
 Null and empty texts have no set and are linked with nothing, as are documents without a key.
 Rows that repeat a key are judged each by their own text.
@@ -130,6 +133,38 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield links()
 
 
+def _compared(docs: DataFrame, routes: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between documents that meet in a block.
+
+    ``routes`` names the blocks of each ``node``: its ``component``, and pairs of numbers in ``blocks``.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(docs[key].alias("node"), docs[text].alias("text")).join(maybe_broadcast(routes.checkpoint()), "node")
+    sets = per_text(
+        texts.select(F.struct("component", "blocks", "node").alias("own"), "text"), "own", "text", "shingles binary",
+        lambda part: [[x.tobytes() or None for x in shingle_sets(part, width)]],
+    ).where("shingles is not null")
+    blocks = sets.select("own.component", "own.node", "shingles", F.explode("own.blocks").alias("at"))
+    blocks = blocks.select(F.struct("component", "at").alias("block"), "node", "shingles")
+    return blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(
+        lambda batches: _links(batches, percent), f"a {kind}, b {kind}"
+    )
+
+
+def _still_apart(members: DataFrame, banded: DataFrame, found: DataFrame) -> DataFrame:
+    """Routes to the other blocks in which a document has candidates that it is not joined with yet."""
+    joined = found.select("node", F.col("component").alias("joined"))
+    large = members.where("blocks > 1").join(joined, "node", "left")
+    large = large.select("node", "component", "own", F.coalesce("joined", "node").alias("joined"))
+    placed = banded.select(F.col("chosen").alias("node"), "band").join(large, "node")
+    held = placed.groupBy("band", F.col("own").alias("other")).agg(F.min("joined").alias("low"), F.max("joined").alias("high"))
+    mixed = held.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
+    held = held.join(mixed.select("band"), "band", "left_semi")
+    meets = placed.join(held, "band").where("own != other and (low != joined or high != joined)")
+    block = F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return meets.groupBy("node", "component").agg(F.collect_set(block).alias("blocks"))
+
+
 def near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -140,7 +175,6 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     path = work_path(spark, "near_duplicates")
-    kind = docs.schema[key].dataType.simpleString()
     per_text(
         docs, key, text, "n_shingles bigint, same string, bands array<bigint>", lambda part: _signatures(part, width)
     ).withColumnRenamed(key, "doc").write.parquet(path)
@@ -153,27 +187,21 @@ def near_duplicates(
     candidates = banded.join(least, "band").where("chosen != least").select("chosen", "least")
     groups = components(candidates).checkpoint()
 
-    # Blocks: each document of a large group meets those of every block once.
     sizes = groups.join(usable.groupBy(F.col("doc").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
     sizes = sizes.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    members = maybe_broadcast(groups.join(sizes, "component").checkpoint())
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    texts = docs.select(docs[key].alias("node"), docs[text].alias("text")).join(members, "node")
-    sets = per_text(
-        texts.select(F.struct("component", "blocks", "node").alias("own"), "text"), "own", "text", "shingles binary",
-        lambda part: [[x.tobytes() or None for x in shingle_sets(part, width)]],
-    ).where("shingles is not null").select("own.*", "shingles")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = sets.withColumn("own", own).withColumn("other", other).select(
-        F.struct("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"),
-        "node", "shingles",
-    )
-    links = blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(
-        lambda batches: _links(batches, percent), f"a {kind}, b {kind}"
-    )
-    found = components(links).select(F.col("node").alias("chosen"), "component")
+    members = groups.join(sizes, "component").withColumn("own", own).checkpoint()
+    # The first document of a group visits all blocks, so that its copies are joined at once.
+    visited = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    visited = F.transform(visited, lambda block: F.struct(block.alias("i"), block.alias("j")))
+    routes = members.select("node", "component", visited.alias("blocks"))
+    found = components(_compared(docs, routes, key, text, width, percent))
+    if not members.where("blocks > 1").isEmpty():
+        links = _compared(docs, _still_apart(members, banded, found), key, text, width, percent)
+        found = components(found.union(links))
+    found = found.select(F.col("node").alias("chosen"), "component")
 
     least = folded.select("same", "chosen").join(found, "chosen", "left")
     return signed.join(least, "same", "left").select(
