@@ -36,46 +36,62 @@ SITE_RULES = [
     SiteRule("org/fr/", "allow"),
 ]
 
-# Labelled addresses for the model, invented on reserved example hosts: kinds of sites worth
+# Labelled addresses for the model, invented on reserved example domains: kinds of sites worth
 # keeping for a text corpus, and kinds that are not.
 ALLOWED = """
-news.example.com/en/world/2024/03/elections-report     encyclopedia.example.org/wiki/photosynthesis
-library.example.org/de/katalog/geschichte              museum.example.net/fr/expositions/peinture
-university.example.org/research/papers/biology          docs.example.com/en/manual/getting-started
+news.example.com/world/2024/03/election-results         encyclopedia.example.org/wiki/photosynthesis
+library.example.org/catalogue/history                   museum.example.net/exhibitions/painting
+university.example.org/research/papers/biology          docs.example.com/manual/getting-started
 blog.example.com/2023/11/travel-notes                   recipes.example.net/soup/tomato
-forum.example.org/t/how-to-repair-a-bicycle/812         journal.example.com/es/ciencia/articulo/55
-radio.example.net/en/programmes/history                 weather.example.org/de/bericht/montag
-books.example.com/en/reviews/novel                      school.example.org/fr/cours/mathematiques
-city.example.net/es/noticias/cultura                    health.example.com/en/articles/sleep
-garden.example.org/de/pflanzen/rosen                    science.example.com/fr/physique/ondes
-www.example.com/en/1204                                 www.example.org/de/7731
-www.example.net/fr/58                                   www.example.com/es/930
-m.town.example.com/en/31.html                           m.river.example.org/fr/204.html
-m.hill.example.com/fr/86.html                           m.lake.example.org/en/9.html
-stone.example.com/en/4410                               stone.example.org/en/27
-bridge.example.com/fr/615                               bridge.example.org/es/83
-harbour.example.com/es/72                               harbour.example.org/de/5098
-meadow.example.com/en/3.html                            meadow.example.org/en/648.html
-m.thistle.example.com/en/7.html                         m.theatre.example.org/en/512
-m.thunder.example.com/es/44                             m.path.example.org/de/68.html
-thistle.example.com/fr/90/                              heather.example.com/en/133/
-north.example.org/en/2052/                              other.example.com/es/17/
+forum.example.org/t/how-to-repair-a-bicycle/812         journal.example.com/science/article/55
+radio.example.net/programmes/interview                  weather.example.org/report/monday
+books.example.com/reviews/novel                         school.example.org/lessons/mathematics
+city.example.net/council/minutes/2022                   health.example.com/articles/sleep
+garden.example.org/plants/roses                         physics.example.com/waves/introduction
+www.example.com/about                                   www.example.org/archive/page/12
+www.example.net/index.html                              example.com/en/contact
+example.org/de/artikel/4711                             example.net/fr/histoire/moyen-age
+smith.example.com/essays/walking                        garcia.example.org/es/poemas/3
+mueller.example.net/de/werkstatt                        rossi.example.com/it/cucina/pane
+village.example.org/events/market                       railway.example.com/timetable/north
+theatre.example.net/season/spring                       orchestra.example.org/concerts/2021
+software.example.com/release-notes/2.4                  developer.example.org/reference/strings
+law.example.org/cases/1998/117                          economy.example.com/analysis/inflation
+birds.example.net/species/heron                         mountain.example.com/routes/ridge
+football.example.com/league/table                       chess.example.org/openings/sicilian
+language.example.net/grammar/verbs                      philosophy.example.org/essays/ethics
+m.example.com/story/83021                               m.example.org/2019/07/14/harvest
+en.example.org/wiki/Lighthouse                          fr.example.net/articles/fromage
+data.example.org/statistics/population                  church.example.com/parish/history
+kitchen.example.com/bread/rye                           harbour.example.net/ships/arrivals
+astronomy.example.org/planets/saturn                    medicine.example.com/guidelines/asthma
+parliament.example.org/debates/2020-05-11               hospital.example.net/departments/surgery
 """.split()
 BLOCKED = """
-casino.example.com/slots/free-spins                     bet-bonus.example.net/poker/jackpot
-cheap-pills.example.org/viagra/order-now                xxx-videos.example.com/adult/cams
+casino.example.com/slots/free-spins                     online-casino.example.net/poker/jackpot
+casino-games.example.org/roulette/bonus                 poker-bonus.example.com/casino/welcome
+sports-bet.example.net/betting/odds                     betting.example.org/bet/slots
+cheap-pills.example.org/viagra/order-now                pharmacy-pills.example.com/cheap/cialis
+viagra.example.net/buy/pills                            weight-loss-pills.example.com/buy-now
+xxx-videos.example.com/adult/cams                       porn.example.net/xxx/free
+adult-dating.example.com/hot/singles                    live-sex-cams.example.org/adult/chat
+porn-tube.example.com/videos/sex                        escort-girls.example.net/adult/sex
 free-download.example.net/crack/keygen.exe              torrent.example.org/warez/full-version
-ads.example.com/click/track/banner                      tracker.example.net/pixel/redirect
-loans-fast.example.com/payday/apply-now                 replica-watches.example.org/buy/cheap
-shop.example.com/cart/checkout                          login.example.net/account/signin
-adult-dating.example.com/hot/singles                    casino-games.example.org/roulette/bonus
-seo-links.example.net/buy/backlinks                     win-prize.example.com/free/iphone
-porn.example.net/xxx/free                               pharmacy-pills.example.com/cheap/cialis
-spam.example.org/promo/offer-click                      hacked.example.com/wp-admin/install.php
-ads-server.example.com/en/301                           adult-chat.example.org/fr/77
-spam-links.example.com/en/88                            link-farm.example.org/de/4/
-tracking.example.org/en/5201                            ads-exchange.example.org/es/6
-spam-blog.example.org/en/930/                           adult-zone.example.com/en/14.html
+cracked-software.example.com/keygen/download            warez.example.net/torrent/free-download
+ads.example.com/click/banner                            adserver.example.net/ads/redirect
+tracker.example.net/pixel/click                         ads-network.example.org/tracking/banner
+click-tracking.example.com/redirect/ads                 banner-ads.example.org/adclick
+payday-loans.example.com/apply-now                      fast-loans.example.org/payday/cash
+free-credit.example.net/loans/cash-now                  easy-cash.example.com/earn-money/fast
+replica-watches.example.org/buy/cheap                   cheap-replica-bags.example.com/outlet/sale
+seo-links.example.net/buy/backlinks                     link-farm.example.org/backlinks/seo
+buy-backlinks.example.com/cheap/seo                     spam-links.example.net/seo/links
+win-prize.example.com/free/iphone                       free-prize.example.org/winner/claim-now
+spam.example.org/promo/offer-click                      spam-offers.example.com/promo/claim
+phishing.example.net/verify/account-login               account-verify.example.com/login/password
+malware.example.org/download/setup.exe                  free-antivirus.example.net/malware/scan.exe
+crypto-doubler.example.com/free-bitcoin                 free-bitcoin.example.net/earn/bonus
+shop-cart.example.com/cart/checkout                     coupon-deals.example.org/discount/buy-now
 """.split()
 
 
@@ -100,7 +116,7 @@ def fit_addresses(labelled: DataFrame) -> tuple[float, list[float]]:
 
 def filter_urls(
     pages: DataFrame, rules: list[SiteRule] = SITE_RULES, labelled: DataFrame | None = None, *,
-    key: str = "page_id", url: str = "url", threshold: float = 0.6,
+    key: str = "page_id", url: str = "url", threshold: float = 0.5,
 ) -> DataFrame:
     """``key``, ``host``, ``path``, the ``rule`` that fits (or null), ``score`` and ``verdict``.
 
