@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelens.session import checkpoint_root
+from probelens.session import BROADCAST_MAX_ROWS, checkpoint_root
 
 # At most this many nodes are busy: those with over one in MOST_BUSY of all links, and FEW at least.
 MOST_BUSY, FEW = 100_000, 1000
@@ -20,13 +20,15 @@ def _to_least(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
 
 
-def _with_least(links: DataFrame, total: int) -> DataFrame:
+def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
     """``links``, of which there are ``total``, with the ``least`` node beside each ``a``.
 
-    The links of a busy node stay where they are and get its least node by a broadcast, which the
-    number of busy nodes bounds. So no task collects all links of a node.
+    Up to a million nodes are broadcast. Of more, only the busy ones are, whose number is bounded: their
+    links stay where they are, so that no task collects all links of a node.
     """
-    least, limit = _to_least(links), max(FEW, total // MOST_BUSY)
+    if least.count() <= BROADCAST_MAX_ROWS:
+        return links.join(F.broadcast(least.drop("n")), "a")
+    limit = max(FEW, total // MOST_BUSY)
     busy = F.broadcast(least.where(F.col("n") > limit).drop("n"))
     others = least.where(F.col("n") <= limit).drop("n")
     return links.join(busy, "a").union(links.join(busy, "a", "left_anti").join(others, "a"))
@@ -51,7 +53,8 @@ def components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = _both_ways(stars)
-        down = _with_least(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = down.distinct()
-        moved = _with_least(down, state[0]).where("b != least").select("b", "least")
-        stars = moved.union(_to_least(down).drop("n")).toDF("a", "b").distinct().checkpoint()
+        down = _with_least(both, _to_least(both).checkpoint(), 2 * state[0]).where("b > a")
+        down = down.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+        least = _to_least(down).checkpoint()
+        moved = _with_least(down, least, state[0]).where("b != least").select("b", "least")
+        stars = moved.union(least.drop("n")).toDF("a", "b").distinct().checkpoint()
