@@ -151,12 +151,15 @@ def _compared(docs: DataFrame, routes: DataFrame, key: str, text: str, width: in
     )
 
 
-def _still_apart(members: DataFrame, banded: DataFrame, found: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, folded: DataFrame, found: DataFrame) -> DataFrame:
     """Routes to the other blocks in which a document has candidates that it is not joined with yet."""
     joined = found.select("node", F.col("component").alias("joined"))
     large = members.where("blocks > 1").join(joined, "node", "left")
     large = large.select("node", "component", "own", F.coalesce("joined", "node").alias("joined"))
-    placed = banded.select(F.col("chosen").alias("node"), "band").join(large, "node")
+    split = large.groupBy("component").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low != high")
+    large = large.join(split.select("component"), "component", "left_semi")
+    placed = folded.select(F.col("chosen").alias("node"), "bands").join(large, "node")
+    placed = placed.select("node", "component", "own", "joined", F.explode("bands").alias("band"))
     held = placed.groupBy("band", F.col("own").alias("other")).agg(F.min("joined").alias("low"), F.max("joined").alias("high"))
     mixed = held.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
     held = held.join(mixed.select("band"), "band", "left_semi")
@@ -199,7 +202,7 @@ def near_duplicates(
     routes = members.select("node", "component", visited.alias("blocks"))
     found = components(_compared(docs, routes, key, text, width, percent))
     if not members.where("blocks > 1").isEmpty():
-        links = _compared(docs, _still_apart(members, banded, found), key, text, width, percent)
+        links = _compared(docs, _still_apart(members, folded, found), key, text, width, percent)
         found = components(found.union(links))
     found = found.select(F.col("node").alias("chosen"), "component")
 
