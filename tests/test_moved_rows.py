@@ -1,10 +1,14 @@
 """Whole rows are moved through shuffles once and in short form."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from probelens.functions.hex_text import pack_hex, unpack_hex
 from probelens.operators import cleaning
+from probelens.plans import jobs
 from probelens.schema import PROBE_SCHEMA
+from probelens.sources.csv_export import write_probe_csv
 
 
 def test_hex_texts_are_halved_and_all_texts_come_back(spark):
@@ -15,6 +19,24 @@ def test_hex_texts_are_halved_and_all_texts_come_back(spark):
     assert [r.dot11elt for r in unpack_hex(packed).orderBy("i").collect()] == texts
 
 
+def _wide_exchanges(df):
+    """Shuffles in the main plan that carry the element texts."""
+    plan = df._jdf.queryExecution().executedPlan()
+    found, nodes = 0, [plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while nodes:
+        node = nodes.pop()
+        found += node.nodeName() == "Exchange" and "dot11elt" in node.output().toString()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_sorted_clean_rows_are_moved_once(spark, sf0001):
+    df = jobs.sort_by_time(spark, sf0001)
+    assert _wide_exchanges(df) == 1
+    times = [(r.datetime, r.capture_file, r.line_no) for r in df.select("datetime", "capture_file", "line_no").collect()]
+    assert times == sorted(times)
+
+
 def test_only_copied_lines_are_counted_as_whole_rows(spark, monkeypatch):
     # Made-up frames: one line loaded three times, one later line of the same key, one line of its own.
     line = ("a.csv", 1, "2025-09-01 10:00:00", "s1", "00ff", -50.0)
@@ -28,3 +50,9 @@ def test_only_copied_lines_are_counted_as_whole_rows(spark, monkeypatch):
         (1, "duplicate", "00ff"), (1, "duplicate", "00ff"), (1, "kept", "00ff"), (2, "duplicate", "00ff"), (3, "kept", "00ff"),
     ]
     assert counted == [3]
+
+
+def test_csv_export_is_compressed(spark, scratch):
+    df = spark.createDataFrame([("f", 1, "2025-09-01")], "capture_file string, line_no long, datetime string")
+    write_probe_csv(df, f"{scratch}/export")
+    assert all(n.endswith(".csv.gz") for n in os.listdir(f"{scratch}/export") if n.startswith("part-"))
