@@ -131,6 +131,22 @@ def test_forest_grown_in_batches_keeps_its_trees(spark, synthetic, scratch, monk
     assert math.isclose(sum(grown.importances()), 1.0, rel_tol=1e-9)
 
 
+def test_forest_is_the_same_when_no_task_holds_a_whole_tree(spark, synthetic, scratch, monkeypatch):
+    prepared = training.prepare_rows(synthetic)
+    rows = occ.fit_scaler(prepared, feat_list()).transform(prepared).checkpoint()
+    monkeypatch.setattr(forest, "BLOCK", 90)
+    whole = forest.Forest.grow(occ.random_forest("occupancy"), rows, f"{scratch}/whole")
+    monkeypatch.setattr(forest, "CELLS_AT_ONCE", 60)
+    cut = forest.Forest.grow(occ.random_forest("occupancy"), rows.repartition(7), f"{scratch}/cut")
+    assert whole.parts.count() == 100
+    sizes = [len(r.child) // 4 for r in cut.parts.select("child").collect()]  # 4 bytes a node
+    assert len(sizes) > 300 and max(sizes) < 2 * 60
+    expected = {r.line_no: r.prediction for r in whole.transform(rows).collect()}
+    found = {r.line_no: r.prediction for r in cut.transform(rows).collect()}
+    assert len(found) == 400 and found == pytest.approx(expected, rel=1e-9)
+    assert cut.importances() == pytest.approx(whole.importances(), rel=1e-9)
+
+
 def test_model_store_reuses_saved_forest(spark, synthetic, scratch):
     path = os.path.join(scratch, "store")
     fitted = training.models_for(spark, synthetic, path)
