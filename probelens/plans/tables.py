@@ -60,24 +60,20 @@ def merge_capture_day(
     look-up reads only the key dates this batch touches. Accepted rows (rssi in range,
     sender not excluded) go to ``table_path``, partition ``merge_day=day``.
     """
-    timed = cleaning.drop_null_timestamp(batch)
-    first = cleaning.dedup_keep_first(timed).withColumn("key_date", F.to_date("datetime"))
-    stored = T.StructType([*first.schema.fields, T.StructField("merge_day", T.IntegerType())])
+    timed = cleaning.drop_null_timestamp(batch).withColumn("key_date", F.to_date("datetime"))
+    stored = T.StructType([*timed.schema.fields, T.StructField("merge_day", T.IntegerType())])
     if path_exists(spark, keys_path):
-        batch_dates = first.select("key_date").distinct()
         earlier = (
             spark.read.schema(stored).parquet(keys_path)
             .where(F.col("merge_day") < F.lit(int(day)))
-            .join(batch_dates, "key_date", "left_semi")
-            .select("src", "datetime")
+            .join(timed.select("key_date").distinct(), "key_date", "left_semi")
         )
-        cond = first["src"].eqNullSafe(earlier["src"]) & (first["datetime"] == earlier["datetime"])
-        new = first.join(earlier, cond, "left_anti")
+        new = cleaning.first_new_rows(timed, earlier)
     else:
-        new = first
+        new = cleaning.dedup_keep_first(timed)
     day_keys = f"{keys_path}/merge_day={day}"
     new.write.mode("overwrite").partitionBy("key_date").parquet(day_keys)
-    decided = spark.read.schema(first.schema).parquet(day_keys).drop("key_date")
+    decided = spark.read.schema(timed.schema).parquet(day_keys).drop("key_date")
     accepted = cleaning.exclude_listed(cleaning.filter_rssi_range(decided), excluded)
     accepted.write.mode("overwrite").parquet(f"{table_path}/merge_day={day}")
 

@@ -1,6 +1,7 @@
 """Whole rows are moved through shuffles once and in short form."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def test_hex_texts_are_halved_and_all_texts_come_back(spark):
 def _wide_exchanges(df):
     """Shuffles in the main plan that carry the element texts."""
     plan = df._jdf.queryExecution().executedPlan()
-    found, nodes = 0, [plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    found, nodes = 0, [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
     while nodes:
         node = nodes.pop()
         found += node.nodeName() == "Exchange" and "dot11elt" in node.output().toString()
@@ -37,6 +38,20 @@ def test_sorted_clean_rows_are_moved_once(spark, sf0001):
     assert times == sorted(times)
 
 
+def test_first_rows_of_new_keys_are_moved_once(spark):
+    # Made-up frames: a key that is known already, one without a sender that is, and two new ones.
+    rows = [("a", 1, "s1", 1), ("a", 2, None, 1), ("a", 4, "s1", 2), ("a", 3, "s1", 2), ("a", 5, "", 1)]
+    frames = spark.createDataFrame([(*r[:3], datetime(2025, 9, r[3]), "00ff") for r in rows], "capture_file string, line_no long, src string, datetime timestamp_ntz, dot11elt string")
+    earlier = frames.where("line_no < 3").select("src", "datetime")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = cleaning.first_new_rows(frames, earlier)
+        assert _wide_exchanges(new) == 1
+        assert sorted(r.line_no for r in new.collect()) == [3, 5]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_only_copied_lines_are_counted_as_whole_rows(spark, monkeypatch):
     # Made-up frames: one line loaded three times, one later line of the same key, one line of its own.
     line = ("a.csv", 1, "2025-09-01 10:00:00", "s1", "00ff", -50.0)
