@@ -165,7 +165,9 @@ def label_coverage_daily(clean: DataFrame, interval: str = DEFAULT_INTERVAL) ->
 def correlation(x: str, y: str) -> Column:
     """Pearson correlation within each group; NULL below two rows or if ``x`` or ``y`` never varies."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = F.corr(F.col(x).cast("double"), F.col(y))
+    # Spark's own corr() fails on values that never vary.
+    a, b = F.col(x).cast("double"), F.col(y)
+    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return F.when(varies & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 

@@ -75,6 +75,26 @@ def test_choice_compares_whole_keys(spark):
     assert [f for f, r in got.items() if r.chosen] == ["a,b"]
 
 
+def test_choice_counts_busy_periods_alike(spark, monkeypatch):
+    # Made-up frames: a period of 40 rows and one of 4, with NULL, empty and long texts.
+    texts = [None, "", "1", "x_1", "f" * 60, "x"]
+    rows = [(texts[i % 6], texts[i // 6 % 6], float(h), T0 + dt.timedelta(hours=h)) for h, n in ((0, 40), (1, 4)) for i in range(n)]
+    df, found, counted = spark.createDataFrame(rows, FIELDS), [], []
+    explode = fingerprint_choice._counted_apart
+    monkeypatch.setattr(fingerprint_choice, "_counted_apart", lambda rows, fields: counted.append(rows.count()) or explode(rows, fields))
+    for limit in (0, 10, fingerprint_choice.ROWS_TOGETHER):
+        monkeypatch.setattr(fingerprint_choice, "ROWS_TOGETHER", limit)
+        found.append(sorted(map(tuple, fingerprint_choice.choose_fingerprint_fields(df, ["a", "b"]).collect())))
+    assert found[0] == found[1] == found[2]
+    assert counted == [44, 40, 0]  # other rows are not dealt out for every choice
+
+
+def test_choice_whose_counts_never_vary(spark):
+    rows = [("x", "1", 1.0, T0), ("x", "1", 2.0, T0 + dt.timedelta(hours=1))]  # made-up frames
+    got = fingerprint_choice.choose_fingerprint_fields(spark.createDataFrame(rows, FIELDS), ["a", "b"]).collect()
+    assert {(r.n_buckets, r.avg_devices, r.corr, r.chosen) for r in got} == {(2, 1.0, None, False)}
+
+
 def test_choice_without_counted_rows(spark):
     got = fingerprint_choice.choose_fingerprint_fields(spark.createDataFrame([], FIELDS), ["a", "b"]).collect()
     assert sorted(tuple(r) for r in got) == [(f, n, 0, None, None, False) for f, n in (("a", 1), ("a,b", 2), ("b", 1))]
